@@ -45,13 +45,16 @@ def parse_integral(c: Column, type_name: str) -> Column:
     """
     text = F.trim(cell(c))
     direct = F.when(text.rlike(INTEGER_PATTERN), text.try_cast(type_name))
-    number = parse_double(c)
+    return F.when(text.rlike(INTEGER_PATTERN), direct).otherwise(whole_number(parse_double(c), type_name))
+
+
+def whole_number(number: Column, type_name: str) -> Column:
+    """A finite double as ``type_name`` when it is whole and fits the type, else null."""
     if type_name == "int":
         fits = (number >= F.lit(_INT_RANGE[0])) & (number <= F.lit(_INT_RANGE[1]))
     else:
         fits = (number >= F.lit(-_LONG_LIMIT)) & (number < F.lit(_LONG_LIMIT))
-    whole = F.when(fits & (number == F.floor(number)), number.cast(type_name))
-    return F.when(text.rlike(INTEGER_PATTERN), direct).otherwise(whole)
+    return F.when(fits & (number == F.floor(number)), number.cast(type_name))
 
 
 def parse_flag(c: Column) -> Column:

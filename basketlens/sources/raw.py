@@ -13,17 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.parse import parse_double, parse_flag, parse_integral, parse_label
+from basketlens.functions.parse import (
+    INTEGER_PATTERN,
+    NUMBER_PATTERN,
+    cell,
+    parse_double,
+    parse_flag,
+    parse_integral,
+    parse_label,
+    whole_number,
+)
 from basketlens.schema import (
     EXPECTED_HEADERS,
     FIELD_TO_HEADER,
     FIELDS,
     HEADER_TO_FIELD,
+    NUMERIC_FIELDS,
 )
 
 
 def parse_field(name: str, text: Column) -> Column:
-    """Typed value of one raw field, by the column's declared type."""
+    """Typed value of one raw field, by the column's declared type (single expression)."""
     if name == "customer_id":
         return parse_integral(text, "bigint")
     if name in ("age", "items_purchased", "days_since_last_purchase"):
@@ -40,8 +50,64 @@ def header_has(header: Column, name: str) -> Column:
     return F.coalesce(F.array_contains(header, F.lit(name)), F.lit(True))
 
 
+def _present(name: str) -> Column:
+    return F.col(f"_has_{name}")
+
+
+def parse_columns(df: DataFrame, header: str | None = "header", carry: list[str] | None = None) -> DataFrame:
+    """Parse the eleven raw text fields of ``df`` into typed columns.
+
+    Parsing runs as three narrow projections (clean text, candidate number,
+    typed value) so every intermediate value is computed once per row; no
+    shuffle and no Python. Fields absent from the ``header`` array column are
+    null (the discount flag is false). ``carry`` names columns kept in front.
+    """
+    carry = list(carry or [])
+    stage1 = []
+    for name in FIELDS:
+        present = header_has(F.col(header), FIELD_TO_HEADER[name]) if header else F.lit(True)
+        stage1.append(present.alias(f"_has_{name}"))
+        if name in NUMERIC_FIELDS:
+            stage1.append(F.trim(cell(F.col(name))).alias(f"_t_{name}"))
+        elif name == "discount_applied":
+            stage1.append(parse_flag(F.col(name)).alias(f"_t_{name}"))
+        else:
+            stage1.append(cell(F.col(name)).alias(f"_t_{name}"))
+    s1 = df.select(*[F.col(c) for c in carry], *stage1)
+
+    stage2 = []
+    for name in FIELDS:
+        stage2.append(_present(name))
+        t = F.col(f"_t_{name}")
+        stage2.append(t)
+        if name in NUMERIC_FIELDS:
+            stage2.append(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")).alias(f"_d_{name}"))
+    s2 = s1.select(*[F.col(c) for c in carry], *stage2)
+
+    out = []
+    for name in FIELDS:
+        t = F.col(f"_t_{name}")
+        if name in NUMERIC_FIELDS:
+            d = F.col(f"_d_{name}")
+            finite = F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+            if name in ("total_spend", "average_rating"):
+                value = finite
+            else:
+                type_name = "bigint" if name == "customer_id" else "int"
+                value = F.when(t.rlike(INTEGER_PATTERN), t.try_cast(type_name)).otherwise(
+                    whole_number(finite, type_name))
+        else:
+            value = t
+        if name == "discount_applied":
+            value = F.when(_present(name), value).otherwise(F.lit(False))
+        else:
+            value = F.when(_present(name), value)
+        out.append(value.alias(name))
+    return s2.select(*[F.col(c) for c in carry], *out)
+
+
 def parsed_fields(header: Column | None = None) -> list[Column]:
-    """The eleven typed purchase fields; fields absent from ``header`` are null."""
+    """The eleven typed purchase fields as single expressions (for small projections)."""
     out = []
     for name in FIELDS:
         value = parse_field(name, F.col(name))
@@ -67,8 +133,8 @@ def typed_lines(lines: DataFrame, files: DataFrame, keep: list[str] | None = Non
     example ``extract_date``).
     """
     joined = lines.join(files.select("file_id", "header", *(keep or [])), "file_id", "left")
-    extra = [F.col(c) for c in (keep or [])]
-    return joined.select(F.col("file_id"), F.col("line_no"), *parsed_fields(F.col("header")), *extra)
+    typed = parse_columns(joined, "header", ["file_id", "line_no", *(keep or [])])
+    return typed.select("file_id", "line_no", *FIELDS, *(keep or []))
 
 
 def missing_headers(header: Column, names=EXPECTED_HEADERS) -> Column:
@@ -81,6 +147,7 @@ __all__ = [
     "header_has",
     "missing_headers",
     "parse_field",
+    "parse_columns",
     "parsed_fields",
     "typed_lines",
     "with_headers",
