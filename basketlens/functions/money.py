@@ -58,3 +58,33 @@ def money_sum(c: Column, precision: int = 18) -> Column:
 def money_mean(c: Column, precision: int = 10) -> Column:
     """Mean of the non-null values of a dollar column, rounded half up to cents (aggregate)."""
     return mean_half_up(F.sum(cents(c)), F.count(c), 2, precision)
+
+
+def exact_mean(c: Column, scale: int = 2) -> Column:
+    """Mean of the non-null values of ``c`` as a double, from an exact sum at ``scale``
+    decimals (aggregate). Null when there are no values."""
+    n = F.count(c)
+    s = F.sum(scaled(c, scale)).cast("double")
+    return F.when(n > 0, s / n.cast("double") / F.lit(float(10 ** scale)))
+
+
+def exact_stddev(c: Column, scale: int = 2) -> Column:
+    """Sample standard deviation of the non-null values of ``c`` (aggregate).
+
+    Sums of the scaled values and of their squares are exact integers, so the
+    variance numerator ``n * S2 - S1 * S1`` has no cancellation error. Null for
+    fewer than two values.
+    """
+    x = scaled(c, scale).cast("decimal(38,0)")
+    n = F.count(c).cast("decimal(38,0)")
+    s1 = F.sum(x)
+    s2 = F.sum(x * x)
+    num = (n * s2 - s1 * s1).cast("double")
+    den = (n * (n - F.lit(1))).cast("double")
+    return F.when(F.count(c) > 1, F.sqrt(num / den) / F.lit(float(10 ** scale)))
+
+
+def ratio(numerator: Column, denominator: Column) -> Column:
+    """numerator / denominator as a double, null when the denominator is zero or null."""
+    d = denominator.cast("double")
+    return F.when(d != 0, numerator.cast("double") / d)
