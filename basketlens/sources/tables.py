@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.schema import RAW_LINE_SCHEMA
+
 PURCHASES = "customer_purchases"
 LANDED_FILES = "landed_files"
 RAW_LINES = "purchase_raw"
@@ -33,7 +35,8 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, RAW_LINES)
+    """Raw export lines read with the declared all-text schema (no inference)."""
+    return spark.read.schema(RAW_LINE_SCHEMA).parquet(table_path(root, RAW_LINES))
 
 
 def segment_snapshot(spark: SparkSession, root: str) -> DataFrame:
