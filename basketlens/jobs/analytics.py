@@ -219,3 +219,24 @@ def stratified_sample_by_tier(spark: SparkSession, root: str, fraction: float =
                               seed: int = 42) -> DataFrame:
     """Repeatable sample with the same rate in every tier."""
     return sampling.bernoulli_sample(purchases(spark, root), fraction, seed)
+
+
+def kmeans_customer_segments(spark: SparkSession, root: str, k: int = 3, seed: int = 42) -> DataFrame:
+    """Accounts clustered on standardised spend, rating and items."""
+    from basketlens.operators import learning
+
+    return learning.kmeans_segments(_customers(spark, root), k, seed)
+
+
+def satisfaction_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Satisfaction level predicted for held-out orders."""
+    from basketlens.operators import learning
+
+    return learning.satisfaction_classifier(purchases(spark, root))
+
+
+def spend_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Order value predicted for held-out orders."""
+    from basketlens.operators import learning
+
+    return learning.spend_regression(purchases(spark, root))
