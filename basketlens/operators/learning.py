@@ -127,7 +127,7 @@ def _prepare(rows: DataFrame, numeric: list[str]) -> DataFrame:
 _CLASSIFIER_NUMERIC = ["total_spend", "items_purchased", "average_rating", "discount_applied", "age"]
 
 
-def satisfaction_classifier(purchases: DataFrame, reg: float = 0.0, max_iter: int = 200) -> DataFrame:
+def satisfaction_classifier(purchases: DataFrame, reg: float = 0.0, max_iter: int = 60) -> DataFrame:
     """Fit a multinomial logistic regression of the satisfaction level on the training
     accounts and score the held-out rows with class probabilities."""
     labelled = purchases.where(F.col("satisfaction_level").isin(*SATISFACTION_LABELS))
@@ -136,8 +136,12 @@ def satisfaction_classifier(purchases: DataFrame, reg: float = 0.0, max_iter: in
     data = _prepare(labelled.withColumn("label_idx", label_idx), _CLASSIFIER_NUMERIC)
     stages, _ = _features(_CLASSIFIER_NUMERIC)
     lr = LogisticRegression(family="multinomial", labelCol="label_idx", featuresCol="features",
-                            regParam=reg, maxIter=max_iter, tol=1e-8)
-    model = Pipeline(stages=stages + [lr]).fit(data.where(~held_out(F.col("customer_id"))))
+                            regParam=reg, maxIter=max_iter, tol=1e-6)
+    train = data.where(~held_out(F.col("customer_id"))).persist()
+    try:
+        model = Pipeline(stages=stages + [lr]).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(data.where(held_out(F.col("customer_id"))))
     p = vector_to_array(F.col("probability"))
     names = F.array(*[F.lit(v) for v in SATISFACTION_LABELS])
@@ -155,7 +159,11 @@ def spend_regression(purchases: DataFrame, reg: float = 1e-6) -> DataFrame:
     data = _prepare(purchases.where(F.col("total_spend").isNotNull()), _REGRESSION_NUMERIC)
     stages, _ = _features(_REGRESSION_NUMERIC)
     lr = LinearRegression(labelCol="total_spend", featuresCol="features", solver="normal", regParam=reg)
-    model = Pipeline(stages=stages + [lr]).fit(data.where(~held_out(F.col("customer_id"))))
+    train = data.where(~held_out(F.col("customer_id"))).persist()
+    try:
+        model = Pipeline(stages=stages + [lr]).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(purchases.where(held_out(F.col("customer_id")))
                              .transform(lambda d: _prepare(d, _REGRESSION_NUMERIC)))
     return scored.select("customer_id", F.col("total_spend").alias("actual"),

@@ -21,13 +21,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has task slots.
+
+    A table stored as one large row group is read by one task; a round-robin
+    repartition lets every core work on it. Scans of large tables already have
+    many splits, and then nothing changes (no extra shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the data set folder ``root``."""
     return spark.read.parquet(table_path(root, name))
 
 
 def purchases(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, PURCHASES)
+    """The typed purchase table (the largest table; spread over all task slots)."""
+    return spread(read_table(spark, root, PURCHASES))
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +50,7 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw export lines read with the declared all-text schema (no inference)."""
-    return spark.read.schema(RAW_LINE_SCHEMA).parquet(table_path(root, RAW_LINES))
+    return spread(spark.read.schema(RAW_LINE_SCHEMA).parquet(table_path(root, RAW_LINES)))
 
 
 def segment_snapshot(spark: SparkSession, root: str) -> DataFrame:
