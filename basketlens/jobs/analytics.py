@@ -165,24 +165,25 @@ def spend_outliers_by_tier(spark: SparkSession, root: str) -> DataFrame:
     return profiles.spend_outliers_by_tier(purchases(spark, root))
 
 
+def _marts_one_scan(spark, root):
+    """The three marts cut from one grouping-sets aggregate of the purchase table, computed
+    once and checkpointed so the marts do not each scan the purchases again."""
+    from basketlens.operators.joins import materialise
+    from basketlens.plans.build import grouped_marts, marts_from_grouped
+
+    return marts_from_grouped(materialise(grouped_marts(purchases(spark, root))))
+
+
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Revenue totals of the purchases and the three marts, and whether they agree."""
-    p = purchases(spark, root)
-    prepared = marts.prepare(p)
+    m = _marts_one_scan(spark, root)
     return conformance.revenue_reconciliation(
-        p, marts.daily_revenue(prepared), marts.top_products(prepared, 10, prepared=True),
-        marts.customer_segmentation(p, sort=False))
+        purchases(spark, root), m["revenue_per_day"], m["top_products"], m["customer_segmentation"])
 
 
 def mart_conformance_violations(spark: SparkSession, root: str) -> DataFrame:
     """Mart rows the stored database schema would reject."""
-    p = purchases(spark, root)
-    prepared = marts.prepare(p)
-    return conformance.violations({
-        "revenue_per_day": marts.daily_revenue(prepared),
-        "top_products": marts.top_products(prepared, 10, prepared=True),
-        "customer_segmentation": marts.customer_segmentation(p, sort=False),
-    })
+    return conformance.violations(_marts_one_scan(spark, root))
 
 
 def upsert_segment_snapshot(spark: SparkSession, root: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.derive import DEFAULT_AS_OF, purchase_date
-from basketlens.operators.joins import join_checked
+from basketlens.operators.joins import join_checked, materialise
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Estimates below this are replaced by an exact count (well above the 100 that must be exact).
-EXACT_BELOW = 1000
+# Estimates below this are replaced by an exact count. A true count under 100 gives an estimate
+# far below 200 (the sketch's error is 1% per standard deviation), so every such count is exact.
+EXACT_BELOW = 200
 # Rank accuracy of the quantile sketches: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -36,9 +37,9 @@ def _dated(purchases: DataFrame, as_of) -> DataFrame:
 def approx_distinct_customers_per_day(purchases: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Exact orders and estimated distinct customers per purchase date."""
     rows = _dated(purchases, as_of)
-    est = rows.groupBy("purchase_date").agg(
+    est = materialise(rows.groupBy("purchase_date").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("estimate"))
+        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("estimate")))
     small = est.where(F.col("estimate") < F.lit(EXACT_BELOW)).select("purchase_date")
     exact = (join_checked(rows, small, "purchase_date", "left_semi")
              .groupBy("purchase_date").agg(F.count_distinct("customer_id").alias("exact")))
