@@ -13,16 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.parse import (
-    INTEGER_PATTERN,
-    NUMBER_PATTERN,
-    cell,
-    parse_double,
-    parse_flag,
-    parse_integral,
-    parse_label,
-    whole_number,
-)
+from basketlens.functions.parse import INTEGER_PATTERN, NUMBER_PATTERN, cell, parse_flag, whole_number
 from basketlens.schema import (
     EXPECTED_HEADERS,
     FIELD_TO_HEADER,
@@ -32,19 +23,6 @@ from basketlens.schema import (
 )
 
 
-def parse_field(name: str, text: Column) -> Column:
-    """Typed value of one raw field, by the column's declared type (single expression)."""
-    if name == "customer_id":
-        return parse_integral(text, "bigint")
-    if name in ("age", "items_purchased", "days_since_last_purchase"):
-        return parse_integral(text, "int")
-    if name in ("total_spend", "average_rating"):
-        return parse_double(text)
-    if name == "discount_applied":
-        return parse_flag(text)
-    return parse_label(text)
-
-
 def header_has(header: Column, name: str) -> Column:
     """True when the file header lists ``name`` (exact spelling); true when the header is unknown."""
     return F.coalesce(F.array_contains(header, F.lit(name)), F.lit(True))
@@ -106,26 +84,6 @@ def parse_columns(df: DataFrame, header: str | None = "header", carry: list[str]
     return s2.select(*[F.col(c) for c in carry], *out)
 
 
-def parsed_fields(header: Column | None = None) -> list[Column]:
-    """The eleven typed purchase fields as single expressions (for small projections)."""
-    out = []
-    for name in FIELDS:
-        value = parse_field(name, F.col(name))
-        if header is not None:
-            present = header_has(header, FIELD_TO_HEADER[name])
-            if name == "discount_applied":
-                value = F.when(present, value).otherwise(F.lit(False))
-            else:
-                value = F.when(present, value)
-        out.append(value.alias(name))
-    return out
-
-
-def with_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines with their file's header array (null header for a line of an unknown file)."""
-    return lines.join(files.select("file_id", "header"), "file_id", "left")
-
-
 def typed_lines(lines: DataFrame, files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed row per raw line: ``file_id``, ``line_no``, the eleven parsed fields.
 
@@ -146,9 +104,6 @@ __all__ = [
     "HEADER_TO_FIELD",
     "header_has",
     "missing_headers",
-    "parse_field",
     "parse_columns",
-    "parsed_fields",
     "typed_lines",
-    "with_headers",
 ]

@@ -40,7 +40,6 @@ from basketlens.operators.deliveries import delay_hours
 from basketlens.schema import FIELDS, PURCHASE_SCHEMA, RAW_LINE_SCHEMA
 from basketlens.sources.raw import typed_lines
 
-OUTPUTS = ("accepted", "quarantine", "scorecards", "daily", "customers", "extract_days")
 # A file is late when it lands more than this many hours after the start of its extract date.
 LATE_AFTER_HOURS = 48.0
 

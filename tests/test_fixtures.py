@@ -14,7 +14,8 @@ from basketlens.sources.csv_exports import read_exports
 from basketlens.sources.raw import typed_lines
 
 AS_OF = "2024-03-01"
-# customer, city, tier, spend, items, rating, days
+# Made-up rows for the test, on the thresholds and half-cent ties:
+# customer, city, tier, spend, items, rating, days.
 THRESHOLD_ROWS = [
     (1, "Chicago", "Gold", 1000.00, 18, 4.1, 0),
     (1, "Miami", "Silver", 1000.00, 17, 4.2, 1),
