@@ -21,15 +21,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Scans with fewer splits than this (and than the task slots) are spread over the slots.
+SPREAD_BELOW_SPLITS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has task slots.
+    """Spread a scan that has only a few splits over the cluster's task slots.
 
     A table stored as one large row group is read by one task; a round-robin
-    repartition lets every core work on it. Scans of large tables already have
-    many splits, and then nothing changes (no extra shuffle).
+    repartition lets every core work on what follows. Only scans with very few
+    splits qualify, so a large table (hundreds of splits or more) is never
+    shuffled just to use more cores.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() < min(slots, SPREAD_BELOW_SPLITS):
         return df.repartition(slots)
     return df
 

@@ -61,7 +61,12 @@ def process_batch(batch: DataFrame, epoch_id: int, files: DataFrame, state_dir:
     """Gate, deduplicate and summarise one micro-batch of landed lines (idempotent per epoch)."""
     spark = batch.sparkSession
     meta = files.select("file_id", "header", "received_at", "extract_date")
-    batch_files = meta.join(batch.select("file_id").distinct(), "file_id", "left_semi")
+    batch_ids = batch.select("file_id").distinct()
+    unknown = batch_ids.join(meta, "file_id", "left_anti").limit(1).collect()
+    if unknown:
+        # Lines arrived before their file record: fail the epoch so it is retried, never drop them.
+        raise LookupError(f"landed lines of file {unknown[0]['file_id']} have no file record yet")
+    batch_files = meta.join(batch_ids, "file_id", "left_semi")
     typed = typed_lines(batch, batch_files, keep=["received_at", "extract_date"]).persist()
     try:
         verdicts = ingest.file_verdicts(batch_files, typed).persist()
