@@ -187,8 +187,13 @@ def mart_conformance_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_segment_snapshot(spark: SparkSession, root: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:
-    """The published snapshot merged with freshly computed segments."""
-    return snapshots.upsert(segment_snapshot(spark, root), _customers(spark, root), run_time)
+    """Merge freshly computed segments into the published snapshot and replace the snapshot
+    table atomically; returns the table as written."""
+    from basketlens.plans.segments import publish_snapshot
+    from basketlens.session import default_output
+
+    return publish_snapshot(spark, segment_snapshot(spark, root), _customers(spark, root),
+                            default_output(spark, "segment_snapshot", root), run_time)
 
 
 def segment_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -197,8 +202,13 @@ def segment_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_history_scd2(spark: SparkSession, root: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:
-    """Versioned segment history after this run."""
-    return snapshots.segment_history(segment_snapshot(spark, root), _customers(spark, root), run_time)
+    """Apply freshly computed segments to the versioned segment history and replace the history
+    table atomically; returns the history as written."""
+    from basketlens.plans.segments import publish_history
+    from basketlens.session import default_output
+
+    return publish_history(spark, segment_snapshot(spark, root), _customers(spark, root),
+                           default_output(spark, "segment_history", root), run_time)
 
 
 def approx_distinct_customers_per_day(spark: SparkSession, root: str) -> DataFrame:

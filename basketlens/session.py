@@ -8,6 +8,7 @@ refuses to write.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,10 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def default_output(spark: SparkSession, job: str) -> str:
-    """Default output folder of a job: one fixed place per job under the work folder."""
-    return work_path(spark, "outputs", job)
+def default_output(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Default output folder of a job: one fixed place per job (and per input folder
+    ``source``, so jobs over different data sets never share tables) under the work folder."""
+    if source is None:
+        return work_path(spark, "outputs", job)
+    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, "outputs", job, key)
