@@ -20,11 +20,17 @@ DEFAULT_RUN_TIME = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
 def _ts(value) -> Column:
+    """A timestamp for a run time given as a Column, ISO text or datetime; naive times are UTC.
+
+    Built from epoch seconds so the instant does not depend on the session time zone.
+    """
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_seconds(F.lit(value.timestamp()))
 
 
 def upsert(snapshot: DataFrame, fresh: DataFrame, run_time=DEFAULT_RUN_TIME) -> DataFrame:
