@@ -108,28 +108,66 @@ def gate_reason(lines: Column, missing: Column, null_counts: list[Column]) -> Co
             .when(any_null, F.lit("critical_null")))
 
 
-def file_stats(typed: DataFrame) -> DataFrame:
-    """Per file with lines: line and distinct-row counts, critical nulls and quality measures.
+MEASURES = ("null_cells", "out_of_range", "unexpected_labels")
 
-    One shuffle of whole rows keyed by (file_id, row); the second aggregate sees
-    one row per distinct row.
+
+def row_groups(typed: DataFrame, keys=("file_id",), carry=()) -> DataFrame:
+    """Distinct parsed rows per ``keys`` with their copies and per-row quality measures.
+
+    One shuffle of whole rows. ``carry`` names columns that are constant for a
+    key (such as a file's receipt time) and ride along in the grouping; the
+    first line number of each row is kept when ``line_no`` is present.
     """
-    groups = (typed.select("file_id", *FIELDS, *row_measures())
-              .groupBy("file_id", *FIELDS, "null_cells", "out_of_range", "unexpected_labels")
-              .agg(F.count(F.lit(1)).alias("copies")))
-    return groups.groupBy("file_id").agg(
+    aggs = [F.count(F.lit(1)).alias("copies")]
+    if "line_no" in typed.columns:
+        aggs.append(F.min("line_no").alias("first_line"))
+    return (typed.select(*keys, *carry, *FIELDS, *row_measures(), *(["line_no"] if "line_no" in typed.columns else []))
+            .groupBy(*keys, *carry, *FIELDS, *MEASURES).agg(*aggs))
+
+
+def file_stats_from_groups(groups: DataFrame, carry=()) -> DataFrame:
+    """Per file: lines, distinct rows, critical nulls and quality measures, from ``row_groups``."""
+    return groups.groupBy("file_id", *carry).agg(
         F.sum("copies").alias("lines"),
         F.count(F.lit(1)).alias("distinct_rows"),
         *[F.sum(F.when(F.col(c).isNull(), F.col("copies")).otherwise(0)).alias(f"null_{c}")
           for c in CRITICAL_FIELDS],
-        *[F.sum(F.col(m) * F.col("copies")).alias(m)
-          for m in ("null_cells", "out_of_range", "unexpected_labels")],
+        *[F.sum(F.col(m) * F.col("copies")).alias(m) for m in MEASURES],
+    )
+
+
+def file_stats(typed: DataFrame) -> DataFrame:
+    """Per file with lines: line and distinct-row counts, critical nulls and quality measures.
+
+    One shuffle of whole rows keyed by (file_id, row); the second aggregate sees
+    one row per distinct row.
+    """
+    return file_stats_from_groups(row_groups(typed.drop("line_no")))
+
+
+def gate_counts(typed: DataFrame) -> DataFrame:
+    """Per file with lines: the line count and the null count of each critical field.
+
+    A per-file aggregate combined map-side: its shuffle carries one row per file
+    and input partition, not the lines.
+    """
+    return typed.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in CRITICAL_FIELDS],
     )
 
 
 def file_gates(files: DataFrame, stats: DataFrame) -> DataFrame:
-    """Gate results for every landed file, files without lines included."""
+    """Gate results for every landed file, files without lines included.
+
+    ``stats`` comes from ``gate_counts`` or, with the quality measures too, from
+    ``file_stats``.
+    """
     j = files.select("file_id", "header").join(stats, "file_id", "left")
+
+    def measure(m):
+        return F.col(m) if m in stats.columns else F.lit(0)
+
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
     nulls = [F.coalesce(F.col(f"null_{c}"), F.lit(0)).cast("long") for c in CRITICAL_FIELDS]
     missing = missing_headers(F.col("header"))
@@ -138,9 +176,8 @@ def file_gates(files: DataFrame, stats: DataFrame) -> DataFrame:
         lines.alias("lines"),
         missing.alias("missing_columns"),
         *[n.alias(f"null_{c}") for n, c in zip(nulls, CRITICAL_FIELDS)],
-        F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("long").alias("distinct_rows"),
-        *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m)
-          for m in ("null_cells", "out_of_range", "unexpected_labels")],
+        F.coalesce(measure("distinct_rows"), F.lit(0)).cast("long").alias("distinct_rows"),
+        *[F.coalesce(measure(m), F.lit(0)).cast("long").alias(m) for m in MEASURES],
     )
     return out.withColumn("reason", gate_reason(F.col("lines"), F.col("missing_columns"),
                                                 [F.col(f"null_{c}") for c in CRITICAL_FIELDS])) \
@@ -149,7 +186,7 @@ def file_gates(files: DataFrame, stats: DataFrame) -> DataFrame:
 
 def file_gate_results(files: DataFrame, typed: DataFrame) -> DataFrame:
     """Per landed file: lines, missing headers, critical null counts, reason and pass flag."""
-    return file_gates(files, file_stats(typed)).select(
+    return file_gates(files, gate_counts(typed)).select(
         "file_id", "lines", "missing_columns",
         *[f"null_{c}" for c in CRITICAL_FIELDS], "reason", "passed")
 

@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.functions.derive import value_segment
 from basketlens.functions.money import cents, mean_half_up, scaled, to_decimal
-from basketlens.operators import ingest, quality
+from basketlens.operators import quality
 from basketlens.operators.cleaning import to_purchase_rows
 from basketlens.operators.deliveries import delay_hours
 from basketlens.schema import FIELDS, PURCHASE_SCHEMA, RAW_LINE_SCHEMA
@@ -67,26 +67,32 @@ def process_batch(batch: DataFrame, epoch_id: int, files: DataFrame, state_dir:
         # Lines arrived before their file record: fail the epoch so it is retried, never drop them.
         raise LookupError(f"landed lines of file {unknown[0]['file_id']} have no file record yet")
     batch_files = meta.join(batch_ids, "file_id", "left_semi")
-    typed = typed_lines(batch, batch_files, keep=["received_at", "extract_date"]).persist()
+    typed = typed_lines(batch, batch_files, keep=["received_at", "extract_date"])
+    # One shuffle of whole rows keyed by (file, row) feeds the gates, the scorecards, the
+    # per-date line counts and the deduplication candidates of this epoch.
+    carry = ("received_at", "extract_date")
+    groups = quality.row_groups(typed, carry=carry).persist()
     try:
-        verdicts = ingest.file_verdicts(batch_files, typed).persist()
+        stats = quality.file_stats_from_groups(groups, carry)
+        gates = quality.file_gates(batch_files, stats.drop(*carry)).persist()
 
-        (verdicts.where(~F.col("passed")).select("file_id", "lines", "reason")
+        (gates.where(~F.col("passed")).select("file_id", "lines", "reason")
          .write.mode("overwrite").parquet(_epoch_path(state_dir, "quarantine", epoch_id)))
-        (quality.file_quality_summary(batch_files, typed.drop("received_at", "extract_date"))
+        (gates.select("file_id", "lines", "null_cells", "out_of_range", "unexpected_labels",
+                      (F.col("lines") - F.col("distinct_rows")).alias("duplicate_lines"), "passed", "reason")
          .write.mode("overwrite").parquet(_epoch_path(state_dir, "scorecards", epoch_id)))
 
         # Lines per extract date, re-sent copies and doubled lines included.
-        per_file = typed.groupBy("file_id", "extract_date", "received_at").agg(F.count(F.lit(1)).alias("lines"))
         late = delay_hours(F.col("received_at"), F.col("extract_date")) > F.lit(LATE_AFTER_HOURS)
-        (per_file.groupBy("extract_date")
+        (stats.groupBy("extract_date")
          .agg(F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"),
               F.sum(F.when(late, F.col("lines")).otherwise(0)).alias("late_lines"))
          .write.mode("overwrite").parquet(_epoch_path(state_dir, "extract_days", epoch_id)))
 
         # Kept lines: the copy seen first within the batch, then only rows no earlier epoch accepted.
-        first = F.min(F.struct("received_at", "file_id", "line_no", "extract_date")).alias("first")
-        candidates = (ingest.passing_lines(batch_files, typed, verdicts)
+        first = F.min(F.struct(F.col("received_at"), F.col("file_id"), F.col("first_line").alias("line_no"),
+                               F.col("extract_date"))).alias("first")
+        candidates = (groups.join(gates.where("passed").select("file_id"), "file_id", "left_semi")
                       .groupBy(*FIELDS).agg(first)
                       .select(*FIELDS, "first.*"))
         earlier = _read_output(spark, state_dir, "accepted")
@@ -109,9 +115,9 @@ def process_batch(batch: DataFrame, epoch_id: int, files: DataFrame, state_dir:
               F.sum(F.col("items_purchased").cast("long")).alias("items"),
               F.max("membership_type").alias("membership_type"), F.max("city").alias("city"))
          .write.mode("overwrite").parquet(_epoch_path(state_dir, "customers", epoch_id)))
-        verdicts.unpersist()
+        gates.unpersist()
     finally:
-        typed.unpersist()
+        groups.unpersist()
 
 
 def start(spark: SparkSession, landing_dir: str, files_path: str, state_dir: str, checkpoint_dir: str,
