@@ -39,6 +39,7 @@ from basketlens.operators.cleaning import to_purchase_rows
 from basketlens.operators.deliveries import delay_hours
 from basketlens.schema import FIELDS, PURCHASE_SCHEMA, RAW_LINE_SCHEMA
 from basketlens.sources.raw import typed_lines
+from basketlens.sources.tables import spread
 
 # A file is late when it lands more than this many hours after the start of its extract date.
 LATE_AFTER_HOURS = 48.0
@@ -67,7 +68,7 @@ def process_batch(batch: DataFrame, epoch_id: int, files: DataFrame, state_dir:
         # Lines arrived before their file record: fail the epoch so it is retried, never drop them.
         raise LookupError(f"landed lines of file {unknown[0]['file_id']} have no file record yet")
     batch_files = meta.join(batch_ids, "file_id", "left_semi")
-    typed = typed_lines(batch, batch_files, keep=["received_at", "extract_date"])
+    typed = typed_lines(spread(batch), batch_files, keep=["received_at", "extract_date"])
     # One shuffle of whole rows keyed by (file, row) feeds the gates, the scorecards, the
     # per-date line counts and the deduplication candidates of this epoch.
     carry = ("received_at", "extract_date")
