@@ -54,8 +54,10 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
                   .where(F.col("file_id") != F.col("original_file_id"))
                   .select("file_id", "original_file_id", "lines"))
     copy_lines = lines.join(candidates.select("file_id", "original_file_id"), "file_id", "inner")
-    orig_lines = lines.select(F.col("file_id").alias("original_file_id"), "line_no",
-                              *[F.col(f).alias(f"o_{f}") for f in FIELDS])
+    originals = candidates.select(F.col("original_file_id").alias("file_id")).distinct()
+    orig_lines = (lines.join(originals, "file_id", "left_semi")
+                  .select(F.col("file_id").alias("original_file_id"), "line_no",
+                          *[F.col(f).alias(f"o_{f}") for f in FIELDS]))
     matched = copy_lines.join(orig_lines, ["original_file_id", "line_no"], "inner")
     same = F.lit(True)
     for f in FIELDS:

@@ -4,8 +4,6 @@ regression do at least as well as per-tier baselines from the training rows."""
 import math
 
 import numpy as np
-import pandas as pd
-import pytest
 
 from basketlens.jobs import analytics as jobs
 from basketlens.sources.tables import purchases

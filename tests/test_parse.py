@@ -1,7 +1,6 @@
 """Raw-field parsing: null tokens, numbers in odd notations, whole-number checks, the discount flag."""
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketlens.functions.parse import parse_double, parse_flag, parse_integral, parse_label
 from basketlens.schema import FIELDS, RAW_LINE_SCHEMA
