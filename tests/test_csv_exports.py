@@ -85,3 +85,35 @@ def test_line_numbers_exact_across_many_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {i + 2: str(1000 + i) for i in range(3000)}
+
+
+def test_dirty_lines_round_trip_through_csv_files(spark, sf001):
+    import csv
+
+    import pyarrow.parquet as pq
+
+    from basketlens.schema import FIELDS, HEADER_TO_FIELD
+
+    files = pq.read_table(os.path.join(sf001, "landed_files.parquet")).to_pylist()
+    lines = pq.read_table(os.path.join(sf001, "purchase_raw.parquet")).to_pylist()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_id"], []).append(r)
+    expected = {}
+    for f in files:
+        rows = sorted(by_file.get(f["file_id"], []), key=lambda r: r["line_no"])
+        if not rows or [r["line_no"] for r in rows] != list(range(2, len(rows) + 2)):
+            continue
+        name = f"purchase_export_{f['extract_date']:%Y%m%d}_{f['file_id']:07d}.csv"
+        with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as fh:
+            w = csv.writer(fh, lineterminator="\n")
+            w.writerow(f["header"])
+            for r in rows:
+                w.writerow(["" if r[HEADER_TO_FIELD[h]] is None else r[HEADER_TO_FIELD[h]] for h in f["header"]])
+                expected[(name, r["line_no"])] = tuple(r[c] or None for c in FIELDS)
+    assert len(expected) >= 0.9 * len(lines)
+    got_files, got_lines = read_exports(spark, folder)
+    names = {r["file_id"]: os.path.basename(r["file_name"]) for r in got_files.collect()}
+    got = {(names[r["file_id"]], r["line_no"]): tuple(r[c] or None for c in FIELDS) for r in got_lines.collect()}
+    assert got == expected
