@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlens.llm.word_hashes import mix
 
@@ -204,8 +205,7 @@ def encode(docs: DataFrame, rank_path: str, text_col: str = "text", tokens_col:
                                                  names=[*batch.schema.names, tokens_col])
                 first = last
 
-    schema = docs.schema.add(tokens_col, "array<int>")
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(tokens_col, T.ArrayType(T.IntegerType()))]))
 
 
 def decode(docs: DataFrame, rank_path: str, tokens_col: str = "tokens", bytes_col: str = "decoded") -> DataFrame:
@@ -225,7 +225,7 @@ def decode(docs: DataFrame, rank_path: str, tokens_col: str = "tokens", bytes_co
                 texts = pa.array([codec.decode(x or ()) for x in part.column(place).to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*batch.schema.names, bytes_col])
 
-    return docs.mapInArrow(run, docs.schema.add(bytes_col, "binary"))
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(bytes_col, T.BinaryType())]))
 
 
 def joined_ids(tokens: Column) -> Column:
