@@ -107,7 +107,7 @@ def common_lines(a: list[int], b: list[int]) -> set[int]:
         hit = v & places.get(line, 0)
         rows.append(((v + hit) | (v - hit)) & full)
     found, i, j = set(), len(a), len(b)
-    length = lambda i, j: j - (rows[i] & (1 << j) - 1).bit_count()
+    length = lambda i, j: j - (rows[i] & (1 << j) - 1).bit_count()
     while i and j:
         here = length(i, j)
         if length(i - 1, j) == here:

@@ -29,7 +29,7 @@ MEASURES = ("marks", "bars", "cries", "capitals", "digits", "repeats", "stutters
 def measures(text: Column, words: Column) -> dict[str, Column]:
     """Surface measures of a text that isn't null, given its array of words too."""
     n = F.greatest(F.size(words), F.lit(1))
-    held = lambda sign: F.length(text) - F.length(F.replace(text, F.lit(sign), F.lit("")))
+    held = lambda sign: F.length(text) - F.length(F.replace(text, F.lit(sign), F.lit("")))
     return {
         "marks": sum((held(sign) for sign in "#*$%&"), F.lit(0)) / n,
         "bars": held("|") / n,
@@ -69,7 +69,7 @@ def _fit(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
     middle, width = both.mean(0), both.std(0) + 1e-3
     middle[-1], width[-1] = 0, 1
     good, mixed = (good - middle) / width, (mixed - middle) / width
-    chance = lambda rows, w: 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
+    chance = lambda rows, w: 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
     w, speed, power = np.zeros(good.shape[1]), 0.0, 0.0
     for step in range(1, STEPS + 1):
         p, q = chance(good, w), chance(mixed, w)

@@ -69,7 +69,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts by pattern, a digest of the pattern matches, and all spans."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = secret_scan.find(docs, secret_scan.fit(docs))
-    of = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    of = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
     base = F.filter("secrets", lambda s: s["kind"] != "tagged")
     return found.select("doc_id", of("assign").alias("n_assign"), of("access").alias("n_access"), of("hex").alias("n_hex"),
                         F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("secrets")).alias("spans"))
@@ -110,7 +110,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     records = web_archive.read_archive(spark, path)
     checked = F.coalesce(F.sha1("payload"), F.col("payload_digest"))
     index = web_archive.merge_index(records.withColumn("payload_digest", checked))
-    page = lambda c: F.regexp_extract(c, "<urn:page:(-?[0-9]+)>", 1).try_cast("bigint")
+    page = lambda c: F.regexp_extract(c, "<urn:page:(-?[0-9]+)>", 1).try_cast("bigint")
     return index.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         page("refers_to").alias("refers_to"))
 

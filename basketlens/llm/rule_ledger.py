@@ -104,7 +104,7 @@ def ablations(rows: DataFrame, policy: Policy) -> DataFrame:
     """
     bits = rows.groupBy(F.col("failed").bitwiseAND(F.lit(policy.mask)).alias("bits")).agg(F.count("*").alias("n"))
     rules = [F.struct(F.lit(rule).alias("rule"), F.lit(1 << list(RULES).index(rule)).cast("bigint").alias("bit")) for rule in policy.rules]
-    counted = lambda hit, name: F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0)).alias(name)
+    counted = lambda hit, name: F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0)).alias(name)
     wanted = rows.sparkSession.range(1).select(F.explode(F.array(*rules)).alias("r")).select("r.*")
     return (wanted.join(bits, F.col("bits").bitwiseAND(F.col("bit")) != 0, "left").groupBy("rule")
             .agg(counted(F.col("bits").isNotNull(), "n_failed"), counted(F.col("bits") == F.col("bit"), "n_only"))

@@ -39,7 +39,7 @@ def _records(pages: DataFrame, captured_at: Column, id_col: str, url_col: str, h
     rows = rows.join(groups.select("digest", "id").join(latest.select("digest", "latest"), "digest"), ["digest", "id"], "left")
     copy = F.row_number().over(Window.partitionBy("digest", "id").orderBy("url"))  # above 1 for repeated rows only
     rows = rows.withColumn("revisit", F.coalesce((F.col("id") < F.col("latest")) | (copy > 1) & F.col("latest").isNotNull(), F.lit(False)))
-    urn = lambda c: F.when(F.col(c) != none, F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">")))
+    urn = lambda c: F.when(F.col(c) != none, F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">")))
     head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size.cast("string"), F.lit(_END))
     block = F.when(F.col("revisit"), head).otherwise(F.concat(head, F.col("html")))
     url = F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
