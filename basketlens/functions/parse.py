@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from basketlens.schema import NULL_TOKENS, TRUE_TOKENS
 
 # A finite decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Inclusive integral bounds, as doubles that are exact.
 _INT_RANGE = (-2147483648.0, 2147483647.0)
@@ -45,16 +45,18 @@ def parse_integral(c: Column, type_name: str) -> Column:
     """
     text = F.trim(cell(c))
     direct = F.when(text.rlike(INTEGER_PATTERN), text.try_cast(type_name))
-    return F.when(text.rlike(INTEGER_PATTERN), direct).otherwise(whole_number(parse_double(c), type_name))
+    return F.when(text.rlike(INTEGER_PATTERN), direct).otherwise(whole_number(parse_double(c), text, type_name))
 
 
-def whole_number(number: Column, type_name: str) -> Column:
-    """A finite double as ``type_name`` when it is whole and fits the type, else null."""
+def whole_number(number: Column, text: Column, type_name: str) -> Column:
+    """The number written as ``text``, whose double is ``number``, as ``type_name`` when it is whole
+    and fits the type, else null. All digits are kept, also those that a double can't hold."""
     if type_name == "int":
         fits = (number >= F.lit(_INT_RANGE[0])) & (number <= F.lit(_INT_RANGE[1]))
     else:
         fits = (number >= F.lit(-_LONG_LIMIT)) & (number < F.lit(_LONG_LIMIT))
-    return F.when(fits & (number == F.floor(number)), number.cast(type_name))
+    exact = text.try_cast("decimal(38,18)")
+    return F.when(fits & (number == F.floor(number)) & (exact == F.floor(exact)), exact.try_cast(type_name))
 
 
 def parse_flag(c: Column) -> Column:

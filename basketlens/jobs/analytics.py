@@ -171,7 +171,7 @@ def _marts_one_scan(spark, root):
     from basketlens.operators.joins import materialise
     from basketlens.plans.build import grouped_marts, marts_from_grouped
 
-    return marts_from_grouped(materialise(grouped_marts(purchases(spark, root))))
+    return marts_from_grouped(materialise(grouped_marts(purchases(spark, root))), wide=True)
 
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -190,10 +190,10 @@ def upsert_segment_snapshot(spark: SparkSession, root: str, run_time=DEFAULT_RUN
     """Merge freshly computed segments into the published snapshot and replace the snapshot
     table atomically; returns the table as written."""
     from basketlens.plans.segments import publish_snapshot
-    from basketlens.session import default_output
+    from basketlens.session import default_output, new_run_id
 
     return publish_snapshot(spark, segment_snapshot(spark, root), _customers(spark, root),
-                            default_output(spark, "segment_snapshot", root), run_time)
+                            f"{default_output(spark, 'segment_snapshot', root)}/{new_run_id()}", run_time)
 
 
 def segment_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -205,10 +205,10 @@ def segment_history_scd2(spark: SparkSession, root: str, run_time=DEFAULT_RUN_TI
     """Apply freshly computed segments to the versioned segment history and replace the history
     table atomically; returns the history as written."""
     from basketlens.plans.segments import publish_history
-    from basketlens.session import default_output
+    from basketlens.session import default_output, new_run_id
 
     return publish_history(spark, segment_snapshot(spark, root), _customers(spark, root),
-                           default_output(spark, "segment_history", root), run_time)
+                           f"{default_output(spark, 'segment_history', root)}/{new_run_id()}", run_time)
 
 
 def approx_distinct_customers_per_day(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -61,7 +61,7 @@ def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     return points.select("customer_id", *_Z, best_i.cast("int").alias("cluster"), F.sqrt(best_d).alias("distance"))
 
 
-def kmeans_segments(customers: DataFrame, k: int = 3, seed: int = 42, max_rounds: int = 100,
+def kmeans_segments(customers: DataFrame, k: int = 3, seed: int = 42,
                     tolerance: float = 1e-9) -> DataFrame:
     """Cluster accounts into ``k`` groups on standardised spend, rating and items.
 
@@ -83,7 +83,7 @@ def kmeans_segments(customers: DataFrame, k: int = 3, seed: int = 42, max_rounds
         centres = [list(map(float, c)) for c in model.clusterCenters()]
         while len(centres) < k_eff:
             centres.append(centres[-1])
-        for _ in range(max_rounds):
+        while True:
             assigned = _assign(points, centres)
             means = {r["cluster"]: [r[c] for c in _Z]
                      for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in _Z]).collect()}
@@ -105,15 +105,14 @@ def kmeans_segments(customers: DataFrame, k: int = 3, seed: int = 42, max_rounds
 
 # ---------------------------------------------------------------- supervised models
 
-def _features(numeric: list[str], categorical: str = "membership_type") -> tuple[list, list[str]]:
+def _features(numeric: list[str], categorical: str = "membership_type") -> list:
     """Feature stages: tier one-hot (unseen tiers share one slot), numeric values with
     missing ones imputed by the training mean, plus a missing-value indicator per column."""
     indexer = StringIndexer(inputCol=categorical, outputCol="_tier_idx", handleInvalid="keep",
                             stringOrderType="alphabetAsc")
     onehot = OneHotEncoder(inputCols=["_tier_idx"], outputCols=["_tier_vec"], dropLast=False)
-    imputer = Imputer(inputCols=numeric, outputCols=[f"_{c}_filled" for c in numeric], strategy="mean")
     cols = ["_tier_vec"] + [f"_{c}_filled" for c in numeric] + [f"_{c}_missing" for c in numeric]
-    return [indexer, onehot, imputer, VectorAssembler(inputCols=cols, outputCol="features")], cols
+    return [indexer, onehot, VectorAssembler(inputCols=cols, outputCol="features")]
 
 
 def _prepare(rows: DataFrame, numeric: list[str]) -> DataFrame:
@@ -124,6 +123,12 @@ def _prepare(rows: DataFrame, numeric: list[str]) -> DataFrame:
     return out
 
 
+def _filled(train: DataFrame, rows: DataFrame, numeric: list[str]) -> DataFrame:
+    """``rows`` with missing numbers replaced by the training mean, or by 0 where a column has none."""
+    means = train.agg(*[F.avg(c).alias(c) for c in numeric]).first()
+    return rows.withColumns({f"_{c}_filled": F.coalesce(F.col(c), F.lit(float(means[c] or 0.0))) for c in numeric})
+
+
 _CLASSIFIER_NUMERIC = ["total_spend", "items_purchased", "average_rating", "discount_applied", "age"]
 
 
@@ -133,22 +138,25 @@ def satisfaction_classifier(purchases: DataFrame, reg: float = 0.0, max_iter: in
     labelled = purchases.where(F.col("satisfaction_level").isin(*SATISFACTION_LABELS))
     label_idx = F.element_at(F.create_map(*[x for i, v in enumerate(SATISFACTION_LABELS)
                                             for x in (F.lit(v), F.lit(float(i)))]), F.col("satisfaction_level"))
-    data = _prepare(labelled.withColumn("label_idx", label_idx), _CLASSIFIER_NUMERIC)
-    stages, _ = _features(_CLASSIFIER_NUMERIC)
+    columns = ["customer_id", "satisfaction_level", "membership_type", *_CLASSIFIER_NUMERIC]
+    data = _prepare(labelled.select(*columns, label_idx.alias("label_idx")), _CLASSIFIER_NUMERIC)
+    stages = _features(_CLASSIFIER_NUMERIC)
     lr = LogisticRegression(family="multinomial", labelCol="label_idx", featuresCol="features",
                             regParam=reg, maxIter=max_iter, tol=1e-6)
     train = data.where(~held_out(F.col("customer_id"))).persist()
     try:
-        model = Pipeline(stages=stages + [lr]).fit(train)
+        model = Pipeline(stages=stages + [lr]).fit(_filled(train, train, _CLASSIFIER_NUMERIC))
+        tested = _filled(train, data.where(held_out(F.col("customer_id"))), _CLASSIFIER_NUMERIC)
     finally:
         train.unpersist()
-    scored = model.transform(data.where(held_out(F.col("customer_id"))))
+    scored = model.transform(tested)
     p = vector_to_array(F.col("probability"))
     names = F.array(*[F.lit(v) for v in SATISFACTION_LABELS])
     return scored.select(
         "customer_id", F.col("satisfaction_level").alias("label"),
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted"),
-        p[0].alias("p_satisfied"), p[1].alias("p_neutral"), p[2].alias("p_unsatisfied"))
+        # a label that no training row has gets no probability
+        *[F.coalesce(F.get(p, F.lit(i)), F.lit(0.0)).alias(f"p_{v.lower()}") for i, v in enumerate(SATISFACTION_LABELS)])
 
 
 _REGRESSION_NUMERIC = ["items_purchased", "discount_applied", "average_rating", "age"]
@@ -156,15 +164,17 @@ _REGRESSION_NUMERIC = ["items_purchased", "discount_applied", "average_rating",
 
 def spend_regression(purchases: DataFrame, reg: float = 1e-6) -> DataFrame:
     """Fit a linear model of order value on the training accounts and predict held-out rows."""
+    purchases = purchases.select("customer_id", "total_spend", "membership_type", *_REGRESSION_NUMERIC)
     data = _prepare(purchases.where(F.col("total_spend").isNotNull()), _REGRESSION_NUMERIC)
-    stages, _ = _features(_REGRESSION_NUMERIC)
+    stages = _features(_REGRESSION_NUMERIC)
     lr = LinearRegression(labelCol="total_spend", featuresCol="features", solver="normal", regParam=reg)
     train = data.where(~held_out(F.col("customer_id"))).persist()
     try:
-        model = Pipeline(stages=stages + [lr]).fit(train)
+        model = Pipeline(stages=stages + [lr]).fit(_filled(train, train, _REGRESSION_NUMERIC))
+        tested = _prepare(purchases.where(held_out(F.col("customer_id"))), _REGRESSION_NUMERIC)
+        tested = _filled(train, tested, _REGRESSION_NUMERIC)
     finally:
         train.unpersist()
-    scored = model.transform(purchases.where(held_out(F.col("customer_id")))
-                             .transform(lambda d: _prepare(d, _REGRESSION_NUMERIC)))
+    scored = model.transform(tested)
     return scored.select("customer_id", F.col("total_spend").alias("actual"),
                          F.col("prediction").cast("double").alias("predicted"))

@@ -8,10 +8,9 @@ State lives in two tables under the state folder, each partitioned by run:
 
 A run appends the passing lines that equal no accepted line (nulls equal):
 an anti-join on the whole row against the accepted table. The purchase table
-is the accepted lines filled and tagged. Because acceptance is decided by
-content, a run that stops after writing its lines and is repeated adds
-nothing twice; files are recorded as processed only after their lines are
-written.
+is the accepted lines filled and tagged. Files are recorded as processed only
+after their lines are written, and only lines of recorded runs are read, so the
+lines of a run that stopped midway stay invisible and are taken up again.
 """
 
 from __future__ import annotations
@@ -47,7 +46,9 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def accepted_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _read(spark, f"{state_dir}/accepted", _accepted_schema())
+    """Lines accepted by runs that came to their end; those of a stopped run are never seen."""
+    runs = processed_files(spark, state_dir).select("run_id").distinct()
+    return _read(spark, f"{state_dir}/accepted", _accepted_schema()).join(runs, "run_id", "left_semi")
 
 
 def processed_files(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -74,6 +75,7 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, lines: DataFrame, st
     fresh = candidates.join(known, same, "left_anti")
     (fresh.withColumn("run_id", F.lit(run_id))
      .write.mode("append").partitionBy("run_id").parquet(f"{state_dir}/accepted"))
-    (verdicts.select("file_id", "reason", "passed", F.lit(run_id).alias("run_id"))
+    # A file whose lines haven't landed yet is taken up again by the next run.
+    (verdicts.where("lines > 0").select("file_id", "reason", "passed", F.lit(run_id).alias("run_id"))
      .write.mode("append").partitionBy("run_id").parquet(f"{state_dir}/processed"))
     return run_id

@@ -14,22 +14,29 @@ the per-split counts (one row per split) are combined with a window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.schema import FIELD_TO_HEADER, FIELDS
 
-# Widest header accepted, in columns.
-MAX_COLUMNS = 32
-_CELLS = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
 # Extract date written in export file names, e.g. purchase_export_20260115_0000000.csv.
 EXTRACT_DATE_PATTERN = r"(\d{8})"
 
 
-def _cells(value) -> F.Column:
-    parsed = F.from_csv(value, _CELLS.simpleString(), {"mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
+def _cells(value: Column, width: int) -> Column:
+    """The first ``width`` cells of a CSV line; a blank or missing cell is null."""
+    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
+    parsed = F.from_csv(value, cells.simpleString(), {"mode": "PERMISSIVE"})
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+
+
+def _names(cells: Column) -> Column:
+    """Header names up to the last one that isn't blank; blank names keep their place as empty text."""
+    last = F.size(cells) + 1 - F.array_position(F.reverse(F.transform(cells, lambda c: c.isNotNull())), True)
+    named = F.slice(cells, 1, F.least(last, F.size(cells)).cast("int"))
+    return F.transform(F.when(F.exists(cells, lambda c: c.isNotNull()), named).otherwise(F.array().cast("array<string>")),
+                       lambda c: F.coalesce(c, F.lit("")))
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -59,17 +66,20 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     modification time. Blank lines are skipped (their numbers stay counted).
     """
     lines = numbered_lines(spark, path)
-    header_cells = _cells(F.col("value"))
-    files = (lines.where(F.col("line_no") == 1)
+    headers = lines.where(F.col("line_no") == 1)
+    # A line with n commas has n + 1 cells at most; cells beyond the widest header have no name.
+    commas = headers.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))))).first()[0]
+    width = (commas or 0) + 1
+    files = (headers
              .select(F.xxhash64("file_path").alias("file_id"),
                      F.col("file_path").alias("file_name"),
                      "received_at",
                      F.to_date(F.regexp_extract(F.element_at(F.split("file_path", "/"), -1),
                                                 EXTRACT_DATE_PATTERN, 1), "yyyyMMdd").alias("extract_date"),
-                     F.filter(header_cells, lambda h: h.isNotNull()).alias("header"),
+                     _names(_cells(F.col("value"), width)).alias("header"),
                      "byte_size"))
     data = (lines.where((F.col("line_no") > 1) & (F.col("value") != ""))
-            .select(F.xxhash64("file_path").alias("file_id"), "line_no", _cells(F.col("value")).alias("cells")))
+            .select(F.xxhash64("file_path").alias("file_id"), "line_no", _cells(F.col("value"), width).alias("cells")))
     bound = data.join(files.select("file_id", "header"), "file_id")
     fields = []
     for name in FIELDS:

@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.parse import cell, parse_double, parse_integral
 from basketlens.schema import DOUBLE_FIELDS, INT_FIELDS, LONG_FIELDS, PURCHASE_COLUMNS
-
-CSV_OPTIONS = {"header": True, "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
-               "ignoreTrailingWhiteSpace": False}
+from basketlens.sources.csv_text import read_csv, write_csv
 
 
 def write_purchase_csv(purchases: DataFrame, path: str) -> None:
     """Replace the CSV purchase table at ``path``."""
-    purchases.select(*PURCHASE_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    write_csv(purchases.select(*PURCHASE_COLUMNS), path)
 
 
 def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +26,7 @@ def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A column missing from the files is null.
     """
-    text = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)
+    text = read_csv(spark, path)
     present = set(text.columns)
     cols = []
     for name in PURCHASE_COLUMNS:

@@ -73,7 +73,7 @@ def parse_columns(df: DataFrame, header: str | None = "header", carry: list[str]
             else:
                 type_name = "bigint" if name == "customer_id" else "int"
                 value = F.when(t.rlike(INTEGER_PATTERN), t.try_cast(type_name)).otherwise(
-                    whole_number(finite, type_name))
+                    whole_number(finite, t, type_name))
         else:
             value = t
         if name == "discount_applied":

@@ -14,9 +14,10 @@ epoch of every output:
   file, line number, receipt time and extract date of the copy seen first;
 * ``quarantine``: failed files with their reason;
 * ``scorecards``: one quality scorecard per file;
-* ``daily``, ``customers``, ``extract_days``: the epoch's partial aggregates
-  (revenue per extract-based date, per-account measures, lines per extract
-  date), folded into current tables when read.
+* ``extract_days``: the epoch's lines per extract date.
+
+Revenue per day and account measures are aggregated from the accepted lines when
+they are read, so a value too large to total never stops ingestion.
 
 A replayed epoch (after a restart) overwrites its own folders with the same
 content, and the stream checkpoint records progress, so a stop at any point
@@ -103,19 +104,6 @@ def process_batch(batch: DataFrame, epoch_id: int, files: DataFrame, state_dir:
             same = functools.reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in FIELDS])
             candidates = candidates.join(known, same, "left_anti")
         candidates.write.mode("overwrite").parquet(_epoch_path(state_dir, "accepted", epoch_id))
-        fresh = spark.read.parquet(_epoch_path(state_dir, "accepted", epoch_id))
-
-        dated = F.date_sub(F.col("extract_date"), F.col("days_since_last_purchase"))
-        (fresh.groupBy(dated.alias("purchase_date"))
-         .agg(F.sum(cents(F.col("total_spend"))).alias("s"), F.count(F.lit(1)).alias("n"),
-              F.count("total_spend").alias("nv"))
-         .write.mode("overwrite").parquet(_epoch_path(state_dir, "daily", epoch_id)))
-        (fresh.groupBy("customer_id")
-         .agg(F.sum(cents(F.col("total_spend"))).alias("s"),
-              F.sum(scaled(F.col("average_rating"), 4)).alias("r"), F.count("average_rating").alias("nr"),
-              F.sum(F.col("items_purchased").cast("long")).alias("items"),
-              F.max("membership_type").alias("membership_type"), F.max("city").alias("city"))
-         .write.mode("overwrite").parquet(_epoch_path(state_dir, "customers", epoch_id)))
         gates.unpersist()
     finally:
         groups.unpersist()
@@ -133,6 +121,7 @@ def start(spark: SparkSession, landing_dir: str, files_path: str, state_dir: str
     lines = (spark.readStream.schema(RAW_LINE_SCHEMA)
              .option("maxFilesPerTrigger", int(max_files_per_trigger))
              .option("recursiveFileLookup", True)
+             .option("maxFileAge", "36500d")  # a file may land at any age and is never skipped
              .parquet(landing_dir))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -157,18 +146,24 @@ def run_until_caught_up(spark: SparkSession, landing_dir: str, files_path: str,
 
 # Current tables, folded from the per-epoch outputs.
 
+def _accepted(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The distinct lines accepted so far, with their file's extract date."""
+    rows = _read_output(spark, state_dir, "accepted")
+    if rows is None:
+        return spark.createDataFrame([], PURCHASE_SCHEMA).withColumn("extract_date", F.lit(None).cast("date"))
+    return rows
+
+
 def ingested_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """The purchase table built by the stream so far."""
-    acc = _read_output(spark, state_dir, "accepted")
-    if acc is None:
-        return spark.createDataFrame([], PURCHASE_SCHEMA)
-    return to_purchase_rows(acc)
+    return to_purchase_rows(_accepted(spark, state_dir))
 
 
 def daily_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
     """Daily revenue mart over the kept rows, each dated from its file's extract date."""
-    parts = _read_output(spark, state_dir, "daily")
-    g = parts.groupBy("purchase_date").agg(F.sum("s").alias("s"), F.sum("n").alias("n"), F.sum("nv").alias("nv"))
+    dated = F.date_sub(F.col("extract_date"), F.col("days_since_last_purchase"))
+    g = _accepted(spark, state_dir).groupBy(dated.alias("purchase_date")).agg(
+        F.sum(cents(F.col("total_spend"))).alias("s"), F.count(F.lit(1)).alias("n"), F.count("total_spend").alias("nv"))
     return g.select("purchase_date", to_decimal(F.col("s"), 18).alias("revenue"),
                     F.col("n").alias("transactions"),
                     mean_half_up(F.col("s"), F.col("nv"), 2, 10).alias("avg_order_value"))
@@ -176,9 +171,9 @@ def daily_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def customer_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per-account lifetime spend, rating, items, greatest tier and city, and segment."""
-    parts = _read_output(spark, state_dir, "customers")
-    g = parts.groupBy("customer_id").agg(
-        F.sum("s").alias("s"), F.sum("r").alias("r"), F.sum("nr").alias("nr"), F.sum("items").alias("items"),
+    g = _accepted(spark, state_dir).groupBy("customer_id").agg(
+        F.sum(cents(F.col("total_spend"))).alias("s"), F.sum(scaled(F.col("average_rating"), 4)).alias("r"),
+        F.count("average_rating").alias("nr"), F.sum(F.col("items_purchased").cast("long")).alias("items"),
         F.max("membership_type").alias("membership_type"), F.max("city").alias("city"))
     return g.select("customer_id", to_decimal(F.col("s"), 14).alias("lifetime_spend"),
                     mean_half_up(F.col("r"), F.col("nr"), 4, 4).alias("avg_rating"),
