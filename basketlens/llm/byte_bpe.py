@@ -25,7 +25,7 @@ from basketlens.llm.word_hashes import mix
 
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 700_000
 SLICE_CHARS = 1 << 20
 PLACE = (1 << 32) - 1
 NO_PAIR = 1 << 62
@@ -180,15 +180,21 @@ def _id_lists(ids: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids, pa.int32()))
 
 
-def encode(docs: DataFrame, rank_path: str, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
+def encode(docs: DataFrame, rank_path: str, text_col: str = "text", tokens_col: str = "tokens",
+           decoded_col: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text added as ``tokens_col`` (an array of ints).
 
+    With ``decoded_col`` the bytes that the ids decode to are added too, to check them in the same pass.
     Special tokens have no meaning: their strings are ordinary text. A null or empty text gives an
     empty array. Rows are neither dropped nor joined, and an existing column ``tokens_col`` is replaced.
     """
     ranks = _shared(docs, rank_path)
-    docs = docs.drop(tokens_col)
+    docs = docs.drop(tokens_col, *([decoded_col] if decoded_col else []))
     place = docs.columns.index(text_col)
+    new = [T.StructField(tokens_col, T.ArrayType(T.IntegerType()))]
+    new += [T.StructField(decoded_col, T.BinaryType())] if decoded_col else []
+    schema = T.StructType([*docs.schema.fields, *new])
+    names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
@@ -201,11 +207,14 @@ def encode(docs: DataFrame, rank_path: str, text_col: str = "text", tokens_col:
                     room -= len(texts[last])
                     last += 1
                 part = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([*part.columns, _id_lists(*codec.encode(texts[first:last]))],
-                                                 names=[*batch.schema.names, tokens_col])
+                ids, at = codec.encode(texts[first:last])
+                added = [_id_lists(ids, at)]
+                if decoded_col:
+                    added.append(pa.array([codec.decode(ids[a:b].tolist()) for a, b in zip(at[:-1], at[1:])], pa.binary()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], names=names)
                 first = last
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(tokens_col, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(run, schema)
 
 
 def decode(docs: DataFrame, rank_path: str, tokens_col: str = "tokens", bytes_col: str = "decoded") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.components import components, local_components
 
-# Vectors that the cell centres are fitted on, and vectors in a block.
+# Vectors that the cell centres are fitted on (on average), and vectors in a block.
 SAMPLE_VECTORS = 20_000
 BLOCK_VECTORS = 4_096
 MOST_CELLS = 256
@@ -113,9 +113,10 @@ def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
 def _tiles(classes: DataFrame, size: int, threshold: float) -> DataFrame:
     """Rows of the classes whose vectors have ``size`` components, once for each tile they take part in."""
     own = classes.filter(F.size("vector") == size)
-    sample = own.select("vector").orderBy(F.xxhash64("vector"), "id").limit(SAMPLE_VECTORS)
-    rows = _unit(np.array([r.vector for r in sample.collect()], np.float64))
-    centres = spherical_kmeans(rows, min(MOST_CELLS, math.ceil(own.count() / BLOCK_VECTORS)))
+    count = own.count()
+    sample = own.select("vector").filter(F.rand(1) < SAMPLE_VECTORS / count).collect() or [own.first()]
+    rows = np.array([r.vector for r in sample], np.float64)
+    centres = spherical_kmeans(_unit(rows / np.abs(rows).max(1, keepdims=True)), min(MOST_CELLS, math.ceil(count / BLOCK_VECTORS)))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most rows of measures, of each kind, that a model is fitted on.
+# Rows of measures, of each kind, that a model is fitted on (on average).
 SAMPLE_ROWS = 20_000
 STEPS = 1_500
 WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
@@ -97,15 +97,15 @@ def class_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     return float(np.clip(((share + slack) / trusted - slack)[enough].min(), 0.05, 0.99))
 
 
-def fit(trusted: DataFrame, unlabelled: DataFrame, row: str = "measures", id_col: str = "doc_id",
+def fit(trusted: DataFrame, unlabelled: DataFrame, row: str = "measures",
         sample_rows: int = SAMPLE_ROWS) -> Model:
     """A model from rows of measures: of trusted good documents and of unlabelled ones.
 
-    At most ``sample_rows`` of each are used, those with the smallest hashes of their ids. Without
-    trusted rows nothing speaks for a document, and every score is 0.5.
+    About ``sample_rows`` of each are used, drawn independently. Without trusted rows nothing speaks for
+    a document, and every score is 0.5.
     """
     def taken(df: DataFrame) -> np.ndarray:
-        rows = df.select(row, F.xxhash64(id_col).alias("h")).orderBy("h", row).limit(sample_rows).collect()
+        rows = df.filter(F.rand(1) < sample_rows / max(df.count(), 1)).select(row).collect()
         return _design(np.array([r[0] for r in rows], dtype=float).reshape(-1, len(MEASURES)))
 
     good, mixed = taken(trusted), taken(unlabelled)
@@ -131,6 +131,6 @@ def score(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
     rows = rows.select(id_col, F.array(*(found[m].cast("double") for m in MEASURES)).alias("measures")).checkpoint()
     pool = rows.filter(learn_from) if learn_from is not None else rows
     good = labels.filter("quality = 1").select(id_col).distinct()
-    model = fit(pool.join(good, id_col, "left_semi"), pool, id_col=id_col)
+    model = fit(pool.join(good, id_col, "left_semi"), pool)
     scored = rows.select(id_col, model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -78,8 +78,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes they decode to."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    coded = byte_bpe.encode(docs, multilingual_ranks()).select("doc_id", "tokens")
-    back = byte_bpe.decode(coded, multilingual_ranks())
+    back = byte_bpe.encode(docs, multilingual_ranks(), decoded_col="decoded")
     return back.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),
                        F.sha2(byte_bpe.joined_ids(F.col("tokens")), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

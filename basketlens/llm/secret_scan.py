@@ -194,20 +194,18 @@ def train(texts: list[str]) -> Tagger:
     return Tagger(weights, steps)
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documents: int = SAMPLE_DOCUMENTS) -> Tagger:
-    """A tagger trained on ``documents`` texts that mention a keyword and as many of all texts.
+def fit(docs: DataFrame, text_col: str = "text", documents: int = SAMPLE_DOCUMENTS) -> Tagger:
+    """A tagger trained on about ``documents`` texts that mention a keyword and as many of all texts.
 
-    The sample holds the rows with the smallest hashes of their ids and is the same in every run.
+    Rows are drawn independently, so the numbers hold on average, and only the drawn texts reach the driver.
     """
     low = F.lower(text_col)
     hinted = low.contains("akia")
     for word in _KEYWORDS:
         hinted = hinted | low.contains(word)
-    rows = docs.select(F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h"), hinted.alias("hinted"))
-    texts = []
-    for some in (rows.filter("hinted"), rows.filter("text is not null")):
-        texts += [r.text for r in some.select("text", "h").orderBy("h", F.xxhash64("text")).limit(documents).collect()]
-    return train(texts)
+    known, total = docs.select(F.count_if(hinted), F.count(text_col)).first()
+    drawn = (F.rand(1) < documents / max(total, 1)) | (F.rand(2) < documents / max(known, 1)) & hinted
+    return train([r[0] for r in docs.filter(drawn).select(text_col).collect() if r[0] is not None])
 
 
 def find(docs: DataFrame, tagger: Tagger, text_col: str = "text", secrets_col: str = "secrets",

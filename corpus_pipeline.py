@@ -60,8 +60,7 @@ def sample_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document. ``exact`` tells that the ids decode to the very text."""
-    ranks = queries.multilingual_ranks()
-    back = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    back = byte_bpe.encode(docs, queries.multilingual_ranks(), decoded_col="decoded")
     exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return back.select("doc_id", "lang", "source", "tokens", F.size("tokens").alias("n_tokens"), exact.alias("exact"))
 
