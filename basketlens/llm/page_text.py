@@ -145,7 +145,8 @@ def url_order(url: Column) -> tuple[Column, Column]:
 
 
 def _neighbours(lines: DataFrame) -> DataFrame:
-    """(page, page_url, near): the lines of the pages before and after in URL order within the host.
+    """(page, page_url, near): for pages without an article element, the lines of the pages before and
+    after in URL order within the host.
 
     Rows are dealt by ranges of that order, so a host of any size is spread; the ends of the ranges,
     two rows for each, are then matched with each other.
@@ -160,7 +161,7 @@ def _neighbours(lines: DataFrame) -> DataFrame:
     ends = ends.select("range", F.lag("last").over(by_range).alias("above"), F.lead("first").over(by_range).alias("below"))
     rows = rows.join(F.broadcast(ends), "range")  # a row for each partition
     near = F.array(F.coalesce("before", "above"), F.coalesce("after", "below"))
-    return rows.select("page", "page_url", F.transform(F.filter(near, lambda n: n["host"] == F.col("host")), lambda n: n["lines"]).alias("near"))
+    return rows.filter("plain").select("page", "page_url", F.transform(F.filter(near, lambda n: n["host"] == F.col("host")), lambda n: n["lines"]).alias("near"))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -176,14 +177,16 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
-                found = [[_hash(line) for line, _ in lines_of(h or "")] for h in part.column(4).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(found, pa.list_(pa.int64()))],
-                                                 names=["page", "page_url", "host", "path", "lines"])
+                lines = [lines_of(h or "") for h in part.column(4).to_pylist()]
+                found = pa.array([[_hash(line) for line, _ in one] for one in lines], pa.list_(pa.int64()))
+                plain = pa.array([not any(inside for _, inside in one) for one in lines])
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], found, plain],
+                                                 names=["page", "page_url", "host", "path", "lines", "plain"])
 
     host, path = url_order(F.col(url_col))
     key = [F.col(id_col).cast("string").alias("page"), F.col(url_col).alias("page_url")]
     lines = pages.select(*key, host.alias("host"), path.alias("path"), F.col(html_col).alias("html")).mapInArrow(
-        hashes, "page string, page_url string, host string, path string, lines array<bigint>")
+        hashes, "page string, page_url string, host string, path string, lines array<bigint>, plain boolean").checkpoint()
     near = _neighbours(lines).groupBy("page", "page_url").agg(F.first("near").alias("near"))
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
     whole = pages.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col(html_col).alias("html"), *key)
