@@ -13,6 +13,7 @@ from basketlens.operators import (
     marts,
     profiles,
     sampling,
+    scoring,
     sketches,
     snapshots,
     timeseries,
@@ -150,6 +151,16 @@ def first_purchase_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.first_purchase_cohorts(purchases(spark, root))
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of each first-purchase week that buy again, week by week."""
+    return timeseries.cohort_retention(purchases(spark, root))
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every account scored from 1 to 5 on recency, frequency and spend."""
+    return scoring.rfm_scores(purchases(spark, root))
+
+
 def tier_profile_from_seed(spark: SparkSession, root: str) -> DataFrame:
     """Per-tier profile of the seed-export rows."""
     return profiles.tier_profile(purchases(spark, root))
@@ -211,6 +222,11 @@ def segment_history_scd2(spark: SparkSession, root: str, run_time=DEFAULT_RUN_TI
                            f"{default_output(spark, 'segment_history', root)}/{new_run_id()}", run_time)
 
 
+def customer_mart_history_as_of(spark: SparkSession, root: str, instant="2025-11-15 02:00:00") -> DataFrame:
+    """The customer segments as they stood at ``instant`` (UTC), from the segment history."""
+    return snapshots.valid_at(segment_history_scd2(spark, root), instant)
+
+
 def approx_distinct_customers_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers per purchase date."""
     return sketches.approx_distinct_customers_per_day(purchases(spark, root))

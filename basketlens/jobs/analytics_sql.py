@@ -410,3 +410,31 @@ r AS (SELECT file_id, lines,
       FROM f)
 SELECT file_id, original_file_id, lines FROM r WHERE file_id <> original_file_id
 """
+
+# Accounts of each first-purchase week that have a purchase in each later week.
+COHORT_RETENTION_SQL = f"""
+WITH w AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', purchase_date) AS DATE) AS week FROM ({_DATED})),
+f AS (SELECT customer_id, min(week) AS cohort_week FROM w GROUP BY customer_id),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS customers, cohort_size,
+       count(*) / cohort_size AS retention
+FROM w JOIN f USING (customer_id) JOIN s USING (cohort_week) GROUP BY cohort_week, week, cohort_size
+"""
+
+# Accounts scored by the share of accounts that are strictly worse.
+RFM_SCORES_SQL = f"""
+WITH a AS (SELECT customer_id, min(days_since_last_purchase) AS recency_days, count(*) AS frequency, sum({_C}) AS s
+           FROM customer_purchases GROUP BY customer_id)
+SELECT customer_id, recency_days, frequency, {_money('s', 18)} AS monetary,
+       CASE WHEN recency_days IS NOT NULL THEN CAST(5 * (rank() OVER (ORDER BY recency_days DESC NULLS LAST) - 1)
+            // (SELECT count(recency_days) FROM a) + 1 AS INTEGER) END AS recency_score,
+       CAST(5 * (rank() OVER (ORDER BY frequency) - 1) // (SELECT count(*) FROM a) + 1 AS INTEGER) AS frequency_score,
+       CAST(5 * (rank() OVER (ORDER BY s) - 1) // (SELECT count(*) FROM a) + 1 AS INTEGER) AS monetary_score
+FROM a
+"""
+
+# Segment versions valid at a past instant.
+CUSTOMER_MART_HISTORY_AS_OF_SQL = f"""
+SELECT * FROM ({SEGMENT_HISTORY_SCD2_SQL})
+WHERE valid_from <= TIMESTAMP '2025-11-15 02:00:00' AND (valid_to IS NULL OR valid_to > TIMESTAMP '2025-11-15 02:00:00')
+"""

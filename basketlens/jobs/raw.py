@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import cleaning, ingest, quality
+from basketlens.operators import cleaning, ingest, quality, tracing
 from basketlens.sources.raw import typed_lines
 from basketlens.sources.tables import landed_files, raw_lines
 
@@ -76,3 +76,13 @@ def ingested_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows strict ingestion keeps: passing files only, deduplicated across files."""
     files = landed_files(spark, root)
     return ingest.ingest_rows(files, typed_lines(raw_lines(spark, root), files))
+
+
+def purchase_row_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Every ingested purchase row with the line that first delivered it and its deliveries."""
+    return tracing.purchase_row_lineage(landed_files(spark, root), raw_lines(spark, root))
+
+
+def rejected_line_details(spark: SparkSession, root: str) -> DataFrame:
+    """Every critical field that could not be used, with its text as it landed."""
+    return tracing.rejected_line_details(landed_files(spark, root), raw_lines(spark, root))

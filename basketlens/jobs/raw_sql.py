@@ -216,3 +216,33 @@ SELECT customer_id, gender, age, city, membership_type, total_spend, items_purch
        coalesce(satisfaction_level, 'Unknown') AS satisfaction_level, 'kaggle' AS data_source
 FROM d
 """
+
+# Ingested purchase rows with the line that came first and the number of copies.
+PURCHASE_ROW_LINEAGE_SQL = f"""
+WITH t AS ({TYPED_LINES_SQL}),
+k AS (SELECT t.*, f.received_at FROM t JOIN landed_files f USING (file_id)
+      WHERE file_id IN (SELECT file_id FROM ({FILE_GATE_RESULTS_SQL}) WHERE passed)),
+g AS (SELECT {_FIELDS}, min({{'r': received_at, 'f': file_id, 'l': line_no}}) AS o, count(*) AS copies,
+             count(DISTINCT file_id) AS files FROM k GROUP BY {_FIELDS})
+SELECT o.f AS file_id, o.l AS line_no, * EXCLUDE (o) REPLACE (coalesce(satisfaction_level, 'Unknown') AS satisfaction_level)
+FROM g
+"""
+
+# Critical fields that parse to null although the header lists them.
+REJECTED_LINE_DETAILS_SQL = f"""
+WITH t AS ({TYPED_LINES_SQL}),
+j AS (SELECT f.file_id, f.file_name, f.header, r.line_no, r.customer_id AS c, r.total_spend AS s, r.membership_type AS m,
+             t.customer_id, t.total_spend, t.membership_type
+      FROM t JOIN purchase_raw r USING (file_id, line_no) JOIN landed_files f USING (file_id))
+SELECT file_id, file_name, line_no, 'customer_id' AS column_name, c AS raw_text FROM j
+WHERE customer_id IS NULL AND {_present('Customer ID')}
+UNION ALL SELECT file_id, file_name, line_no, 'total_spend', s FROM j WHERE total_spend IS NULL AND {_present('Total Spend')}
+UNION ALL SELECT file_id, file_name, line_no, 'membership_type', m FROM j
+WHERE membership_type IS NULL AND {_present('Membership Type')}
+"""
+
+# Files that fail a gate, with the first reason.
+QUARANTINED_FILES_SQL = f"""
+SELECT f.file_id, f.file_name, f.received_at, f.extract_date, g.reason
+FROM landed_files f JOIN ({FILE_GATE_RESULTS_SQL}) g USING (file_id) WHERE NOT g.passed
+"""

@@ -93,3 +93,9 @@ def segment_history(snapshot: DataFrame, fresh: DataFrame, run_time=DEFAULT_RUN_
     out = j.select("customer_id", F.explode(versions).alias("v"))
     return out.select("customer_id", *[F.col(f"v.{c}").alias(c) for c in _VALUES],
                       "v.valid_from", "v.valid_to", "v.is_current")
+
+
+def valid_at(history: DataFrame, instant) -> DataFrame:
+    """The versions of a segment history valid at ``instant``: from their start, up to but not at their end."""
+    t = _ts(instant)
+    return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))

@@ -106,3 +106,18 @@ def first_purchase_cohorts(purchases: DataFrame, as_of=DEFAULT_AS_OF) -> DataFra
          .agg(F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"),
               F.sum("c").alias("_cents")))
     return g.select("cohort_week", "customers", "orders", to_decimal(F.col("_cents"), 20).alias("revenue"))
+
+
+def cohort_retention(purchases: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many accounts of each first-purchase week buy again in each later week.
+
+    An account has at most one row per week after the first step, so the window over an account
+    stays small however many purchases it has.
+    """
+    weeks = dated(purchases, as_of).select("customer_id", week_start(F.col("purchase_date")).alias("week")).distinct()
+    seen = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
+    counts = (seen.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_week"))
+    return (counts.withColumn("cohort_size", size)
+            .withColumn("retention", ratio(F.col("customers"), F.col("cohort_size"))))

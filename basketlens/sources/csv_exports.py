@@ -1,20 +1,16 @@
 """Reading landed CSV export files into the landed-file and raw-line tables.
 
-Exports differ in their headers (columns reordered or left out), so every
-file's fields are bound by the names in its own header line, never by
-position. Lines are read as text with their file's metadata (path, size,
-modification time) and parsed with ``from_csv``, which handles quoted fields
-such as ``"$1,120.20"``; text is kept exactly, spaces included.
-
-Line numbers are exact and computed without gathering a file in one task:
-each file split is read in order by one task, so a line's number is the count
-of lines in the file's earlier splits plus its position in its split. Only
-the per-split counts (one row per split) are combined with a window.
+Exports differ in their headers (columns reordered, added or left out), so every
+file's fields are bound by the names in its own header, never by position.
+Quoted fields may hold commas, quotes, backslashes and line breaks; text is kept
+exactly, spaces included. Since a line break may stand inside a field, a file
+can't be split: one task reads a file from start to end, record by record,
+without holding it in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,13 +20,6 @@ from basketlens.schema import FIELD_TO_HEADER, FIELDS
 EXTRACT_DATE_PATTERN = r"(\d{8})"
 
 
-def _cells(value: Column, width: int) -> Column:
-    """The first ``width`` cells of a CSV line; a blank or missing cell is null."""
-    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    parsed = F.from_csv(value, cells.simpleString(), {"mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
-
-
 def _names(cells: Column) -> Column:
     """Header names up to the last one that isn't blank; blank names keep their place as empty text."""
     last = F.size(cells) + 1 - F.array_position(F.reverse(F.transform(cells, lambda c: c.isNotNull())), True)
@@ -39,23 +28,28 @@ def _names(cells: Column) -> Column:
                        lambda c: F.coalesce(c, F.lit("")))
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every text line of the files under ``path`` with its file metadata and 1-based line number."""
-    text = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("byte_size"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("_pos"))
-    splits = text.groupBy("file_path", "split").agg(F.min("_pos").alias("_first"),
-                                                   F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file_path", "split", "_first",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (text.join(offsets, ["file_path", "split"])
-            .select("file_path", "byte_size", "received_at", "value",
-                    (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no")))
+def _widest_header(spark: SparkSession, path: str) -> int:
+    """An upper bound on the number of names in any header under ``path``."""
+    lines = (spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("file_path"), "value", F.monotonically_increasing_id().alias("at")))
+    first = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("value"))
+
+    def count(char: str) -> Column:
+        return F.length("value") - F.length(F.replace("value", F.lit(char), F.lit("")))
+
+    found = first.agg(F.max(count(",")).alias("commas"), F.max(F.when(count('"') % 2 == 1, F.col("file_path"))).alias("broken")).first()
+    if found["broken"]:
+        raise ValueError(f"a header name holds a line break: {found['broken']}")
+    return (found["commas"] or 0) + 1
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Every CSV record with its file and its place in reading order; blank cells are null."""
+    names = [f"c{i}" for i in range(_widest_header(spark, path))]
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    rows = spark.read.schema(schema).csv(path, multiLine=True, quote='"', escape='"', header=False)
+    return rows.select(F.col("_metadata.file_path").alias("file_path"), F.array(*names).alias("cells"),
+                       F.monotonically_increasing_id().alias("at"))
 
 
 def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -63,26 +57,28 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
     ``file_id`` is a 64-bit hash of the file path; ``extract_date`` comes from
     the eight-digit date in the file name; ``received_at`` is the file's
-    modification time. Blank lines are skipped (their numbers stay counted).
+    modification time. ``line_no`` numbers a file's records, its header being 1;
+    blank lines aren't records. A file of blank lines has an empty header; Spark
+    passes over files of zero bytes.
     """
-    lines = numbered_lines(spark, path)
-    headers = lines.where(F.col("line_no") == 1)
-    # A line with n commas has n + 1 cells at most; cells beyond the widest header have no name.
-    commas = headers.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))))).first()[0]
-    width = (commas or 0) + 1
-    files = (headers
+    records = _records(spark, path)
+    heads = records.groupBy("file_path").agg(F.min("at").alias("first"), F.min_by("cells", "at").alias("cells"))
+    listed = spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("byte_size"),
+        F.col("_metadata.file_modification_time").alias("received_at"))
+    files = (listed.join(heads, "file_path", "left")
              .select(F.xxhash64("file_path").alias("file_id"),
                      F.col("file_path").alias("file_name"),
                      "received_at",
                      F.to_date(F.regexp_extract(F.element_at(F.split("file_path", "/"), -1),
                                                 EXTRACT_DATE_PATTERN, 1), "yyyyMMdd").alias("extract_date"),
-                     _names(_cells(F.col("value"), width)).alias("header"),
+                     F.coalesce(_names(F.col("cells")), F.array().cast("array<string>")).alias("header"),
                      "byte_size"))
-    data = (lines.where((F.col("line_no") > 1) & (F.col("value") != ""))
-            .select(F.xxhash64("file_path").alias("file_id"), "line_no", _cells(F.col("value"), width).alias("cells")))
-    bound = data.join(files.select("file_id", "header"), "file_id")
+    bound = (records.join(heads.select("file_path", "first", _names(F.col("cells")).alias("header")), "file_path")
+             .where(F.col("at") > F.col("first")))
     fields = []
     for name in FIELDS:
         pos = F.array_position(F.col("header"), FIELD_TO_HEADER[name])
         fields.append(F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int"))).alias(name))
-    return files, bound.select("file_id", "line_no", *fields)
+    return files, bound.select(F.xxhash64("file_path").alias("file_id"),
+                               (F.col("at") - F.col("first") + 1).cast("int").alias("line_no"), *fields)

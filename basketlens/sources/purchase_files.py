@@ -1,9 +1,9 @@
 """The purchase table as CSV files: written with a header line, read back typed by name.
 
-Written text keeps every value exactly (no trimming; nulls as ``\\N`` so an
-empty text and a null stay apart). Reading binds columns by the header names,
-never by position, and parses the numbers and the discount flag with the same
-rules as the raw exports.
+The header names are those of the raw exports, and ``data_source``. Written text
+keeps every value exactly (no trimming; nulls as ``\\N`` so an empty text and a
+null stay apart). Reading binds columns by the header names, never by position,
+and parses the numbers with the same rules as the raw exports.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.parse import cell, parse_double, parse_integral
-from basketlens.schema import DOUBLE_FIELDS, INT_FIELDS, LONG_FIELDS, PURCHASE_COLUMNS
+from basketlens.functions.parse import parse_double, parse_integral
+from basketlens.schema import DOUBLE_FIELDS, FIELD_TO_HEADER, INT_FIELDS, LONG_FIELDS, PURCHASE_COLUMNS
+from basketlens.session import new_run_id
+from basketlens.sources.outputs import commit_run, current_run, run_path
 from basketlens.sources.csv_text import read_csv, write_csv
 
 
 def write_purchase_csv(purchases: DataFrame, path: str) -> None:
     """Replace the CSV purchase table at ``path``."""
-    write_csv(purchases.select(*PURCHASE_COLUMNS), path)
+    write_csv(purchases.select(*[F.col(c).alias(FIELD_TO_HEADER.get(c, c)) for c in PURCHASE_COLUMNS]), path)
 
 
 def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -30,7 +32,8 @@ def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
     present = set(text.columns)
     cols = []
     for name in PURCHASE_COLUMNS:
-        c = F.col(f"`{name}`") if name in present else F.lit(None).cast("string")
+        header = FIELD_TO_HEADER.get(name, name)
+        c = F.col(f"`{header}`") if header in present else F.lit(None).cast("string")
         if name in LONG_FIELDS:
             c = parse_integral(c, "bigint")
         elif name in INT_FIELDS:
@@ -38,6 +41,15 @@ def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
         elif name in DOUBLE_FIELDS:
             c = parse_double(c)
         elif name == "discount_applied":
-            c = F.lower(cell(c)).isin("true", "1", "yes")
+            c = c.cast("boolean")
         cols.append(c.alias(name))
     return text.select(*cols)
+
+
+def replace_purchase_csv(spark: SparkSession, purchases: DataFrame, dest: str) -> DataFrame:
+    """Make ``purchases`` the CSV data set of ``dest`` and load it back; a failed write leaves the
+    earlier data set in place."""
+    run_id = new_run_id()
+    write_purchase_csv(purchases, run_path(dest, run_id, "purchases"))
+    commit_run(spark, dest, run_id)
+    return read_purchase_csv(spark, run_path(dest, current_run(spark, dest), "purchases"))

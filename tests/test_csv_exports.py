@@ -46,7 +46,8 @@ def test_exports_read_back_by_header_name(spark):
     assert f["purchase_export_20260115_0000001.csv"]["byte_size"] == len(FILES["purchase_export_20260115_0000001.csv"])
     rows = {(os.path.basename([n for n, r in f.items() if r["file_id"] == x["file_id"]][0]), x["line_no"]): x
             for x in lines.collect()}
-    assert sorted(k[1] for k in rows if k[0].endswith("0000001.csv")) == [2, 3, 5]
+    # The blank line is no record.
+    assert sorted(k[1] for k in rows if k[0].endswith("0000001.csv")) == [2, 3, 4]
     quoted = rows[("purchase_export_20260201_0000002.csv", 2)]
     assert quoted["total_spend"] == "$2,045.10" and quoted["customer_id"] == "103"
     assert quoted["city"] == "Miami " and quoted["discount_applied"] == "yes "

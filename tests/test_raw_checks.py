@@ -17,6 +17,8 @@ CHECKED = {
     "drop_incomplete_lines": sql.DROP_INCOMPLETE_LINES_SQL,
     "clean_purchases_lenient": sql.CLEAN_PURCHASES_LENIENT_SQL,
     "cleaning_stats": sql.CLEANING_STATS_SQL,
+    "purchase_row_lineage": sql.PURCHASE_ROW_LINEAGE_SQL,
+    "rejected_line_details": sql.REJECTED_LINE_DETAILS_SQL,
     "ingested_rows": sql.INGEST_PURCHASES_SQL,
 }
 
