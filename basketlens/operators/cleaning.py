@@ -25,6 +25,22 @@ def deduplicate(rows: DataFrame, columns=None) -> DataFrame:
     return rows.dropDuplicates(list(columns) if columns else None)
 
 
+def with_row_key(rows: DataFrame, columns=FIELDS) -> DataFrame:
+    """``rows`` with ``row_key``: 128 bits that equal rows over ``columns`` share, nulls equal.
+
+    Different rows share a key with a chance of about 1e-15 among a million million rows.
+    """
+    # hashing passes over nulls, so their places are hashed too
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    half = [F.xxhash64(F.lit(seed), nulls, *columns) for seed in ("first half", "second half")]
+    return rows.withColumn("row_key", F.struct(half[0].alias("a"), half[1].alias("b")))
+
+
+def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """``rows`` whose ``row_key`` is not in ``seen``, of which no other column is read."""
+    return rows.join(seen.select("row_key"), "row_key", "left_anti")
+
+
 def drop_incomplete(rows: DataFrame, columns=CRITICAL_FIELDS) -> DataFrame:
     """Rows with a value in every critical column; all other rows untouched."""
     return rows.dropna(how="any", subset=list(columns))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.money import cents, half_up_quotient, ratio
+from basketlens.operators.joins import materialise
 
 
 def membership_mix(customers: DataFrame) -> DataFrame:
@@ -52,19 +53,18 @@ def rating_histogram(customers: DataFrame, bins: int = 20) -> DataFrame:
 
     A value x is in bin b, the number of i in 1..bins-1 with x >= lo + i * w, so
     bins close on the left and the last one holds the maximum. Empty bins are
-    reported with 0. Counting is one aggregate per tier with one counter per bin.
+    reported with 0. The rated accounts are computed once, for the edges and the counts;
+    counting is one aggregate per tier with one counter per bin.
     """
-    rated = (customers.where(F.col("avg_rating").isNotNull() & F.col("membership_type").isNotNull())
-             .select("membership_type", F.col("avg_rating").cast("double").alias("x")))
+    rated = materialise(customers.where(F.col("avg_rating").isNotNull() & F.col("membership_type").isNotNull())
+                        .select("membership_type", F.col("avg_rating").cast("double").alias("x")))
     edges = histogram_edges(rated, "x")
     schema = "membership_type string, bin int, bin_low double, bin_high double, customers bigint"
     if edges is None:
         return rated.sparkSession.createDataFrame([], schema)
     lo, hi = edges
     w = (hi - lo) / bins
-    b = F.aggregate(F.sequence(F.lit(1), F.lit(bins - 1)), F.lit(0),
-                    lambda acc, i: acc + F.when(F.col("x") >= F.lit(lo) + i.cast("double") * F.lit(w), 1)
-                    .otherwise(0))
+    b = sum(((F.col("x") >= F.lit(lo + i * w)).cast("int") for i in range(1, bins)), F.lit(0))
     counts = (rated.select("membership_type", b.alias("bin"))
               .groupBy("membership_type")
               .agg(*[F.count_if(F.col("bin") == i).alias(f"b{i}") for i in range(bins)]))

@@ -3,11 +3,12 @@
 State lives in two tables under the state folder, each partitioned by run:
 
 * ``accepted``: distinct parsed lines of passing files (the eleven fields
-  before the fill), appended once per run;
+  before the fill) with a key of the whole line, appended once per run;
 * ``processed``: every file the run looked at, with its gate result.
 
 A run appends the passing lines that equal no accepted line (nulls equal):
-an anti-join on the whole row against the accepted table. The purchase table
+an anti-join on the key, the one column that a run reads of what earlier runs
+accepted. The purchase table
 is the accepted lines filled and tagged. Files are recorded as processed only
 after their lines are written, and only lines of recorded runs are read, so the
 lines of a run that stopped midway stay invisible and are taken up again.
@@ -15,14 +16,12 @@ lines of a run that stopped midway stay invisible and are taken up again.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.operators import ingest
-from basketlens.operators.cleaning import deduplicate, to_purchase_rows
+from basketlens.operators.cleaning import deduplicate, to_purchase_rows, unseen, with_row_key
 from basketlens.schema import FIELDS, PURCHASE_SCHEMA
 from basketlens.session import new_run_id
 from basketlens.sources.raw import typed_lines
@@ -33,7 +32,8 @@ _PROCESSED = T.StructType([T.StructField("file_id", T.LongType()), T.StructField
 
 def _accepted_schema() -> T.StructType:
     fields = [f for f in PURCHASE_SCHEMA.fields if f.name in FIELDS]
-    return T.StructType(fields + [T.StructField("run_id", T.StringType())])
+    key = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
+    return T.StructType(fields + [T.StructField("row_key", key), T.StructField("run_id", T.StringType())])
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -70,9 +70,7 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, lines: DataFrame, st
     typed = typed_lines(new_lines, new_files)
     verdicts = ingest.file_verdicts(new_files, typed)
     candidates = deduplicate(ingest.passing_lines(new_files, typed, verdicts).select(*FIELDS))
-    known = accepted_lines(spark, state_dir).select(*[F.col(c).alias(f"k_{c}") for c in FIELDS])
-    same = functools.reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in FIELDS])
-    fresh = candidates.join(known, same, "left_anti")
+    fresh = unseen(with_row_key(candidates), accepted_lines(spark, state_dir))
     (fresh.withColumn("run_id", F.lit(run_id))
      .write.mode("append").partitionBy("run_id").parquet(f"{state_dir}/accepted"))
     # A file whose lines haven't landed yet is taken up again by the next run.

@@ -11,7 +11,8 @@ gates as the batch job and writes, under the state folder, one folder per
 epoch of every output:
 
 * ``accepted``: distinct kept lines not accepted by an earlier epoch, with the
-  file, line number, receipt time and extract date of the copy seen first;
+  file, line number, receipt time and extract date of the copy seen first, and a
+  key of the line, the one column that later epochs read;
 * ``quarantine``: failed files with their reason;
 * ``scorecards``: one quality scorecard per file;
 * ``extract_days``: the epoch's lines per extract date.
@@ -27,8 +28,6 @@ processed like any other.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens.functions.derive import value_segment
 from basketlens.functions.money import cents, mean_half_up, scaled, to_decimal
 from basketlens.operators import quality
-from basketlens.operators.cleaning import to_purchase_rows
+from basketlens.operators.cleaning import to_purchase_rows, unseen, with_row_key
 from basketlens.operators.deliveries import delay_hours
 from basketlens.schema import FIELDS, PURCHASE_SCHEMA, RAW_LINE_SCHEMA
 from basketlens.sources.raw import typed_lines
@@ -97,12 +96,10 @@ def process_batch(batch: DataFrame, epoch_id: int, files: DataFrame, state_dir:
         candidates = (groups.join(gates.where("passed").select("file_id"), "file_id", "left_semi")
                       .groupBy(*FIELDS).agg(first)
                       .select(*FIELDS, "first.*"))
+        candidates = with_row_key(candidates)
         earlier = _read_output(spark, state_dir, "accepted")
         if earlier is not None:
-            known = (earlier.where(F.col("epoch") < F.lit(int(epoch_id)))
-                     .select(*[F.col(c).alias(f"k_{c}") for c in FIELDS]))
-            same = functools.reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in FIELDS])
-            candidates = candidates.join(known, same, "left_anti")
+            candidates = unseen(candidates, earlier.where(F.col("epoch") < F.lit(int(epoch_id))))
         candidates.write.mode("overwrite").parquet(_epoch_path(state_dir, "accepted", epoch_id))
         gates.unpersist()
     finally:
