@@ -4,7 +4,10 @@ per-partition limits before a top-k-per-group shuffle, filters pushed into the s
 import pytest
 
 from basketlens.jobs import analytics, marts, raw
+from basketlens.operators.cleaning import unseen, with_row_key
 from basketlens.operators.synthetic import generate
+from basketlens.plans.build import grouped_marts
+from basketlens.sources.tables import purchases
 
 
 def _plan(df):
@@ -38,3 +41,15 @@ def test_filters_reach_the_scan(spark, sf001):
     df = analytics.revenue_per_day_by_tier(spark, sf001)
     df.collect()
     assert "PushedFilters: [IsNotNull(days_since_last_purchase)]" in _plan(df)
+
+
+def test_marts_are_aggregated_by_hashing(spark, sf001):
+    plan = _plan(grouped_marts(purchases(spark, sf001)))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_history_join_reads_the_key_alone(spark, tmp_path):
+    rows = with_row_key(spark.createDataFrame([(1, "a")], "n int, s string"), ["n", "s"])
+    rows.write.parquet(f"{tmp_path}/seen")
+    plan = _plan(unseen(rows, spark.read.parquet(f"{tmp_path}/seen")))
+    assert "ReadSchema: struct<row_key:struct<a:bigint,b:bigint>>" in plan
