@@ -16,10 +16,11 @@ from basketlens.llm import (byte_bpe, near_vectors, page_text, quality_classifie
 from basketlens.session import new_run_id, work_path
 from basketlens.sources.tables import read_table
 
-# Token shares of the training mix. Source src0 is a bulk crawl that would dominate it.
+# Token shares of the training mix, in proportion. Source src0 is a bulk crawl that would dominate it.
+# Texts of an unknown or further language have a small share, which falls to the others where there are none.
 MIX = {
     "source": {"src0": 0.2, source_mixing.OTHER: 0.8},
-    "lang": {"en": 0.6, "de": 0.14, "fr": 0.14, "es": 0.12},
+    "lang": {"en": 0.6, "de": 0.14, "fr": 0.14, "es": 0.12, source_mixing.OTHER: 0.01},
     "topic": {"note": 0.05, "article": 0.5, "long read": 0.45},
 }
 MIX_KEEP = 0.7

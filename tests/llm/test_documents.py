@@ -101,6 +101,11 @@ def test_raking_meets_the_shares(spark):
     assert abs(kept.filter("source = 'big'").count() / kept.count() - 0.2) < 0.03
 
 
+def test_texts_of_any_language_can_be_sampled(spark, odd):
+    unnamed = queries.document_mix(spark, odd).filter("n_words > 0 and (lang is null or lang not in ('en', 'de', 'fr', 'es'))")
+    assert unnamed.count() > 0 and unnamed.filter("probability = 0").count() == 0
+
+
 def test_secrets_are_found_and_masked(spark):
     # keys and passwords made up for the test
     key = "AKIA" + "Q1" * 8
