@@ -77,6 +77,19 @@ def test_passages_that_repeat_are_found(spark):
     assert found[3, 2] == (0, 60)
 
 
+def test_passages_are_found_behind_earlier_excerpts(spark):
+    rows, want = [], set()
+    for k in range(0, 4000, 100):
+        passage = prose(k, 50).split()
+        for j in range(5):
+            cut = passage[3 * j:3 * j + 38]
+            rows.append((k + j, f"{prose(k + 10_000 + j, 40)} {' '.join(cut)} {prose(k + 20_000 + j, 40)}"))
+        rows += [(k + j, f"{prose(k + 10_000 + j, 40)} {' '.join(passage)} {prose(k + 20_000 + j, 40)}") for j in (10, 11)]
+        want.add((k + 11, k + 10))
+    found = {(r.doc_id, r.earlier_id) for r in repeated_passages.find_passages(documents(spark, rows)).collect()}
+    assert found == want
+
+
 def test_classifier_tells_held_out_junk(spark):
     good = [(i, prose(i, 60 + i)) for i in range(400)]
     bad = [(1000 + i, " ".join(w + "***" for w in prose(i, 50).split())) for i in range(80)]
