@@ -29,7 +29,7 @@ from basketlens.llm import word_hashes
 
 SHINGLE = 5
 # Chance that a passage of least length and similarity never becomes a candidate.
-MISSED_PASSAGES = 0.31
+MISSED_PASSAGES = 1e-3
 # Documents compared with one and the same earlier document by a task.
 TILE_DOCUMENTS = 2_000
 

@@ -90,6 +90,16 @@ def test_passages_are_found_behind_earlier_excerpts(spark):
     assert found == want
 
 
+def test_changed_passages_are_found(spark):
+    rows = []
+    for k in range(0, 3000, 10):
+        passage = prose(k, 50).split()
+        changed = [*passage[:20], *prose(k + 5000, 5).split(), *passage[25:]]
+        rows += [(k + j, f"{prose(k + 10_000 + j, 40)} {' '.join(part)} {prose(k + 20_000 + j, 40)}") for j, part in enumerate((passage, changed))]
+    found = {(r.doc_id, r.earlier_id) for r in repeated_passages.find_passages(documents(spark, rows)).collect()}
+    assert found <= {(k + 1, k) for k in range(0, 3000, 10)} and len(found) >= 297
+
+
 def test_classifier_tells_held_out_junk(spark):
     good = [(i, prose(i, 60 + i)) for i in range(400)]
     bad = [(1000 + i, " ".join(w + "***" for w in prose(i, 50).split())) for i in range(80)]
