@@ -4,8 +4,7 @@ Markup tells most of a page's furniture: menus, footers, adverts, forms, comment
 is found by comparison: pages of a host are put in the order of their paths, each page's lines are
 aligned with those of the page before and the page after by their longest common subsequence, and
 shared lines are deleted. Lines inside an ``article`` or ``main`` element are never deleted for being
-shared, as two articles may quote the same passage; where a page has such an element, its text is that
-of the element.
+shared, as two articles may quote the same passage.
 
 Pages are compared by hashes of their lines, so that only one join moves whole pages.
 """
@@ -128,14 +127,12 @@ def _hash(line: str) -> int:
 def main_text(html: str, neighbours: list[list[int]]) -> str:
     """Text of a page, given the hashes of its neighbours' lines; lines are joined by an empty line."""
     lines = lines_of(html)
-    if any(inside for _, inside in lines):
-        return "\n\n".join(line for line, inside in lines if inside)
     own, shared = [_hash(line) for line, _ in lines], set()
     for other in neighbours:
         shared |= common_lines(own, other)
     if len(shared) == len(lines):  # a copy of its neighbour tells nothing
         shared = set()
-    return "\n\n".join(line for i, (line, _) in enumerate(lines) if i not in shared)
+    return "\n\n".join(line for i, (line, inside) in enumerate(lines) if inside or i not in shared)
 
 
 def url_order(url: Column) -> tuple[Column, Column]:
@@ -145,7 +142,7 @@ def url_order(url: Column) -> tuple[Column, Column]:
 
 
 def _neighbours(lines: DataFrame) -> DataFrame:
-    """(page, page_url, near): for pages without an article element, the lines of the pages before and
+    """(page, page_url, near): for pages with lines outside an article, the lines of the pages before and
     after in URL order within the host.
 
     Rows are dealt by ranges of that order, so a host of any size is spread; the ends of the ranges,
@@ -161,7 +158,7 @@ def _neighbours(lines: DataFrame) -> DataFrame:
     ends = ends.select("range", F.lag("last").over(by_range).alias("above"), F.lead("first").over(by_range).alias("below"))
     rows = rows.join(F.broadcast(ends), "range")  # a row for each partition
     near = F.array(F.coalesce("before", "above"), F.coalesce("after", "below"))
-    return rows.filter("plain").select("page", "page_url", F.transform(F.filter(near, lambda n: n["host"] == F.col("host")), lambda n: n["lines"]).alias("near"))
+    return rows.filter("mixed").select("page", "page_url", F.transform(F.filter(near, lambda n: n["host"] == F.col("host")), lambda n: n["lines"]).alias("near"))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -179,14 +176,14 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
                 part = batch.slice(first, 500)
                 lines = [lines_of(h or "") for h in part.column(4).to_pylist()]
                 found = pa.array([[_hash(line) for line, _ in one] for one in lines], pa.list_(pa.int64()))
-                plain = pa.array([not any(inside for _, inside in one) for one in lines])
-                yield pa.RecordBatch.from_arrays([*part.columns[:4], found, plain],
-                                                 names=["page", "page_url", "host", "path", "lines", "plain"])
+                mixed = pa.array([not all(inside for _, inside in one) for one in lines])
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], found, mixed],
+                                                 names=["page", "page_url", "host", "path", "lines", "mixed"])
 
     host, path = url_order(F.col(url_col))
     key = [F.col(id_col).cast("string").alias("page"), F.col(url_col).alias("page_url")]
     lines = pages.select(*key, host.alias("host"), path.alias("path"), F.col(html_col).alias("html")).mapInArrow(
-        hashes, "page string, page_url string, host string, path string, lines array<bigint>, plain boolean").checkpoint()
+        hashes, "page string, page_url string, host string, path string, lines array<bigint>, mixed boolean").checkpoint()
     near = _neighbours(lines).groupBy("page", "page_url").agg(F.first("near").alias("near"))
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
     whole = pages.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col(html_col).alias("html"), *key)

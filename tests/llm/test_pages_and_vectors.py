@@ -92,6 +92,13 @@ def test_common_lines_are_a_longest_common_subsequence():
         assert len(found) == table[-1][-1] and all(a[i] in rest for i in found)
 
 
+def test_text_outside_an_article_is_kept_unless_neighbours_share_it(spark):
+    page = "<body><div>Shop of things</div><article>Card</article><div><p>{}</p></div><div>Call us today</div>"
+    rows = [(1, "http://y.example/1", page.format("Red shoes")), (2, "http://y.example/2", page.format("Blue hats"))]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert sorted((r.page_id, r.text) for r in page_text.extract(pages).collect()) == [(1, "Card\n\nRed shoes"), (2, "Card\n\nBlue hats")]
+
+
 def test_main_text_by_structure_and_by_neighbours(spark):
     article = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><header>Site</header><nav><ul><li>Home</li></ul></nav>"
                "<div class='cookie-notice'>We use <b>cookies</b></div><article><h1>Title &amp; more</h1><p>First  <i>line</i>\n of text.<br>Next"
