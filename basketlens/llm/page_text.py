@@ -34,23 +34,28 @@ _MARKS = frozenset("""ad ads advert advertisement advertisements adverts banner
     consent contentinfo cookie cookies disqus footer gdpr masthead menu nav navbar navigation newsletter notice notices
     popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split())
+# Names that tell the state of a page or post, such as has-sidebar and comments-open, and not what an element is.
+_STATE = re.compile(r"(?<![\w-])(?:(?:has|with|no|without)-[\w-]+|[\w-]+-(?:open|closed|enabled|disabled))(?![\w-])")
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-def _is_furniture(tag: str, attributes: str, inside: bool) -> bool:
-    if tag in _FURNITURE or tag == "header" and not inside:
-        return True
-    if tag in ("html", "body") or "=" not in attributes:
+def _is_marked(attributes: str) -> bool:
+    if "=" not in attributes:
         return False
-    words = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
+    words = _STATE.sub("", " ".join("".join(m) for m in _NAMED.findall(attributes)).lower())
     return not _MARKS.isdisjoint(re.split(r"[^a-z]+", words))
 
 
 def lines_of(html: str) -> list[tuple[str, bool]]:
-    """The visible lines of a page that markup doesn't show to be furniture, and whether an article holds each."""
+    """The visible lines of a page that markup doesn't show to be furniture, and whether an article holds each.
+
+    A class, id or role marks no furniture on an article or main element, nor on what holds one, but for
+    those within an article, which are comments and the like.
+    """
     out: list[tuple[str, bool]] = []
     text: list[str] = []
-    body, hidden, depth = 0, "", 0  # open article elements; the furniture element being skipped, and how deep
+    body, articles = 0, 0  # open article and main elements, and the articles of them
+    hidden, depth, marked = "", 0, -1  # the furniture element being skipped, how deep, and its place if only its names tell
 
     def end_line() -> None:
         if line := " ".join(unescape("".join(text)).split()):
@@ -59,7 +64,9 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
 
     at = html.lower().find("<body")
     at = max(at, 0)
-    for tag in _TAG.finditer(html, at):
+    tags, place = list(_TAG.finditer(html, at)), 0
+    while place < len(tags):
+        tag, place = tags[place], place + 1
         if not hidden:
             text.append(html[at:tag.start()])
         at, name = tag.end(), (tag[3] or "").lower()
@@ -69,6 +76,9 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
             continue
         closing = tag[2] == "/"
         if hidden:
+            if marked >= 0 and name in ("article", "main") and not closing:  # no furniture: read it after all
+                at, place, hidden, marked = tags[marked].end(), marked + 1, "", -1
+                continue
             if name == hidden:
                 depth += -1 if closing else 1
             if depth and not (name in ("article", "main") and not closing and hidden in ("nav", "header")):
@@ -80,11 +90,16 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
             end_line()
         if closing:
             body -= name in ("article", "main") and body > 0
-        elif _is_furniture(name, tag[4], body > 0):
+            articles -= name == "article" and articles > 0
+        elif name in _FURNITURE or name == "header" and not body:
+            end_line()
+            hidden, depth, marked = name, 1, -1
+        elif name not in ("html", "body") and (articles or name not in ("article", "main")) and _is_marked(tag[4]):
             end_line()
-            hidden, depth = name, 1
+            hidden, depth, marked = name, 1, -1 if articles else place - 1
         else:
             body += name in ("article", "main")
+            articles += name == "article"
     if not hidden:
         text.append(html[at:])
     end_line()

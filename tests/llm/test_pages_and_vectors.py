@@ -99,6 +99,12 @@ def test_text_outside_an_article_is_kept_unless_neighbours_share_it(spark):
     assert sorted((r.page_id, r.text) for r in page_text.extract(pages).collect()) == [(1, "Card\n\nRed shoes"), (2, "Card\n\nBlue hats")]
 
 
+def test_names_do_not_hide_articles_and_what_holds_them():
+    for page in ('<div class="content has-sidebar"><p>Text</div>', '<article class="post comments-open">Text</article>',
+                 '<div class="content sidebar"><p>Text<main class="social">More</main></div>', '<main><div class="related"><article>Text</article></div></main>'):
+        assert page_text.main_text(f"<body>{page}<div class='sidebar'>Side</div>", []).split() == ["Text", "More"][:1 + ("More" in page)]
+
+
 def test_main_text_by_structure_and_by_neighbours(spark):
     article = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><header>Site</header><nav><ul><li>Home</li></ul></nav>"
                "<div class='cookie-notice'>We use <b>cookies</b></div><article><h1>Title &amp; more</h1><p>First  <i>line</i>\n of text.<br>Next"
