@@ -1,10 +1,11 @@
 """Secrets in texts: fixed patterns, and a linear-chain conditional random field that adds to them.
 
 The patterns find assigned passwords and tokens, cloud access keys and long hexadecimal strings. The
-field tags the pieces of every run of key characters that holds a digit as the beginning, inside or
+field tags the pieces of every run of key characters that may be a key as the beginning, inside or
 outside of a secret, from their shape, the neighbouring words and features of the file; the best tags
-of a run are decoded by the Viterbi algorithm. A run without a digit is outside by definition, and
-what separates two runs is outside too, so decoding run by run gives the best tags of the whole text.
+of a run are decoded by the Viterbi algorithm. A run may be a key if it holds a digit, or has six letters
+or more and mixes upper and lower case inside or follows an equals sign, a colon or a quote. Other runs
+are words, outside by definition, and what separates two runs is outside too, so decoding run by run gives the best tags of the whole text.
 
 The field is trained here, on what the patterns find in a bounded sample of the corpus.
 """
@@ -31,6 +32,9 @@ _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z+/_.=-]*+[0-9][A-Za-z0-9+/_.=-]*+")
+# Runs without a digit: with upper and lower case mixed or a value assigned inside, and those that are a value.
+_MIXED = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]{6})[A-Za-z+/_.=-]*?(?:[a-z][A-Z]|[A-Z]{2}[a-z]|=[A-Za-z])[A-Za-z+/_.=-]*+(?![0-9])")
+_VALUE = re.compile(r"""(?:[:=]\s*+["']?|["'])(?<![A-Za-z0-9+/_.-])([A-Za-z+/_.=-]{6,}+)(?![0-9])""")
 _PIECE = re.compile(r"[A-Za-z0-9]+")
 _WORD = re.compile(r"\w+")
 
@@ -80,7 +84,9 @@ def _features(text: str, start: int, end: int, run: tuple[int, int], file: tuple
 
 def _pieces(text: str) -> tuple[list[tuple[int, int]], list[int], list[list[int]]]:
     """Spans of all pieces, the number of pieces in each run, and each piece's features."""
-    runs = [m.span() for m in _RUN.finditer(text)]
+    runs = [m.span() for m in _RUN.finditer(text)] + [m.span() for m in _MIXED.finditer(text)]
+    taken = {end for _, end in runs}
+    runs = sorted(runs + [m.span(1) for m in _VALUE.finditer(text) if m.end() not in taken])
     file = _file_features(text, len(runs)) if runs else ("", "")
     spans, counts, features = [], [], []
     for run in runs:

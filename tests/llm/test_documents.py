@@ -156,6 +156,20 @@ def test_tagger_learns_from_the_patterns():
     assert tagger.spans("call +1 555 0199 or 10.0.0.7") == []
 
 
+def test_tagger_finds_secrets_without_a_digit():
+    # tokens and passwords made up for the test
+    import random
+    import string
+
+    rng = random.Random(4)
+    value = lambda: "".join(rng.choices(string.ascii_letters, k=16))
+    texts = [f"{prose(i, 9)} token = \"{value()}\" {prose(i + 500, 9)} \"{prose(i + 900, 3)}\" note: {prose(i + 700, 4)}" for i in range(150)]
+    tagger = secret_scan.train(texts)
+    text = "pwd = \"QwErTyUiOpAsDfGh\" x"
+    assert secret_scan.pattern_spans(text) == [] and [s[:3] for s in tagger.spans(text)] == [(7, 23, "tagged")]
+    assert tagger.spans("note: abcdefg \"fedcba\" bcdefgh") == []
+
+
 def test_tokens_equal_the_reference_encoder(spark):
     ranks = queries.multilingual_ranks()
     rows = [*odd_texts(), (30, "it's WE'LL <|endoftext|>  \n\n x\t"), (31, " " * 3000), (32, "a" * 3000), (33, "\x00\x1c²½Ⅷ")]
