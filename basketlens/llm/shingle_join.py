@@ -203,8 +203,8 @@ def link_components(docs: DataFrame, size: int = 3, percent: int = 90,
     digest = ["n_shingles", "digest_a", "digest_b"]
     classes = (rows.filter("n_shingles > 0").groupBy(*digest)
                .agg(F.min("row_id").alias("id"), F.any_value("bands").alias("bands")).filter("id is not null"))
-    members = (_regions(classes).join(classes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id")
-               .checkpoint())
+    # An id with several texts has a place for the size of each.
+    members = _regions(classes).join(classes.select("id", "n_shingles").distinct(), "id").checkpoint()
     found = _compare(_tiles(members, percent).join(docs, "id"), size, percent)
     joined = components(found).withColumnRenamed("component", "linked")
     classes = classes.select(*digest, "id").join(joined, "id", "left").select(

@@ -35,11 +35,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group linked by five-word shingles at a similarity of 0.8 or more.
 
-    The document with the group's smallest id stays, once; rows without an id stay.
+    The document with the group's smallest id stays, each of its texts once; rows without an id stay.
     """
     groups = shingle_join.link_components(docs, size=5, percent=80)
     gone = groups.filter("component_id < doc_id").select("doc_id").distinct()
-    named = docs.filter("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    named = docs.filter("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.filter("doc_id is null")).select(*COLUMNS)
 
 

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, one after the other, on the odd tables."""
 
+from texts import documents, prose
+
 import corpus_pipeline
 
 
@@ -12,3 +14,9 @@ def test_stages_pass_documents_on(spark, odd):
         left = docs.count()
     done = corpus_pipeline.tokenise(spark, docs, odd)
     assert done.filter("exact").count() == left
+
+
+def test_different_texts_of_an_id_stay(spark):
+    rows = [(1, prose(1, 90)), (1, prose(2, 90)), (1, prose(2, 90)), (2, prose(3, 90))]
+    left = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "")
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == sorted(set(rows))

@@ -41,6 +41,12 @@ def test_shingle_join_equals_comparing_all_pairs(spark, size, percent):
     assert {r.n_shingles for r in found if r.doc_id in (1, 2, 3)} == {0}
 
 
+def test_every_text_of_an_id_is_linked(spark):
+    small = prose(1, 300)
+    rows = [(1, small), (9, small + " more"), (9, prose(2, 5000))]
+    assert {r.component_id for r in shingle_join.link_components(documents(spark, rows)).collect()} == {1}
+
+
 def test_operators_take_empty_tables(spark):
     none = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
