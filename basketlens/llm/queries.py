@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import (byte_bpe, near_vectors, page_text, quality_classifier, repeated_passages, rule_ledger,
-                            secret_scan, shingle_join, source_mixing, web_archive)
+from basketlens.llm import (byte_bpe, near_vectors, page_text, periodic_runs, quality_classifier, repeated_passages,
+                            rule_ledger, secret_scan, shingle_join, source_mixing, web_archive)
 from basketlens.session import new_run_id, work_path
 from basketlens.sources.tables import read_table
 
@@ -124,3 +124,20 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, at a similarity of 0.8 or more."""
     return repeated_passages.find_passages(read_table(spark, root, "documents"), words=50, percent=80)
+
+
+def repetition_of_documents(docs: DataFrame) -> DataFrame:
+    """Runs of words that repeat with a period in every document: their number, the one of most turns, and digests.
+
+    ``runs_sha256`` is the digest of all runs, a line each; ``collapsed_sha256`` that of the text with each
+    run's first period only.
+    """
+    found = periodic_runs.collapse(docs.select("doc_id", "text"), collapsed_col="text")
+    # The quotients of whole numbers below 2**26 are distinct doubles, so their order is exact.
+    most = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("turns"), r["start"], r["period"], r["length"])))
+    line = lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])
+    return found.select("doc_id", "text", "runs", most.alias("most")).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))
