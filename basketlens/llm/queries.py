@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import (byte_bpe, near_vectors, page_text, periodic_runs, quality_classifier, repeated_passages,
-                            rule_ledger, secret_scan, shingle_join, source_mixing, web_archive)
+from basketlens.llm import (byte_bpe, near_vectors, page_text, periodic_runs, phrase_graph, quality_classifier,
+                            repeated_passages, rule_ledger, secret_scan, shingle_join, source_mixing, web_archive)
 from basketlens.session import new_run_id, work_path
 from basketlens.sources.tables import read_table
 
@@ -141,3 +141,8 @@ def repetition_of_documents(docs: DataFrame) -> DataFrame:
         F.expr("1000 * most.length div most.period").alias("exponent_milli"),
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words of each language, of those that occur 100 times or more."""
+    return phrase_graph.collocations(read_table(spark, root, "documents"), least=100, top=2000)
