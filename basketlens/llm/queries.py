@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import (byte_bpe, near_vectors, page_text, periodic_runs, phrase_graph, quality_classifier,
-                            repeated_passages, rule_ledger, secret_scan, shingle_join, source_mixing, web_archive)
+from basketlens.llm import (byte_bpe, near_vectors, page_text, periodic_runs, personal_data, personal_examples,
+                            phrase_graph, quality_classifier, repeated_passages, rule_ledger, secret_scan,
+                            shingle_join, source_mixing, web_archive)
 from basketlens.session import new_run_id, work_path
 from basketlens.sources.tables import read_table
 
@@ -146,3 +147,13 @@ def repetition_of_documents(docs: DataFrame) -> DataFrame:
 def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 strongest phrases of two to five words of each language, of those that occur 100 times or more."""
     return phrase_graph.collocations(read_table(spark, root, "documents"), least=100, top=2000)
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by pattern, a digest of the pattern matches, and all spans."""
+    tagger = personal_data.fit(personal_examples.labelled_table(spark))
+    found = personal_data.find(read_table(spark, root, "documents").select("doc_id", "text"), tagger, clean_col="text")
+    of = lambda kind: F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    base = F.filter("personal", lambda s: s["kind"].isin(*personal_data.PATTERNS))
+    return found.select("doc_id", *map(of, personal_data.PATTERNS), F.sha2(_joined(base), 256).alias("base_sha256"),
+                        _joined(F.col("personal")).alias("spans"))
