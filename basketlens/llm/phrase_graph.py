@@ -165,16 +165,31 @@ def _edges(docs: DataFrame, table: np.ndarray) -> DataFrame:
 
 
 def _frequent(edges: DataFrame, least: int) -> DataFrame:
-    """(path, n): all phrases of two words or more that occur ``least`` times, as arrays of word hashes."""
-    found = []
-    for size in range(LONGEST, 1, -1):
-        # What is no edge of this size ends a piece, and is carried on to its own size.
-        edges = edges.groupBy(_WORDS[:size]).agg(F.sum("n").alias("n"))
-        whole = edges.filter((F.col(_WORDS[size - 1]) != 0) & (F.col("n") >= least))
-        found.append(whole.select(F.array(*_WORDS[:size]).alias("path"), "n"))
-    for more in found[1:]:
-        found[0] = found[0].union(more)
-    return found[0]
+    """(path, n): all phrases of two words or more that occur ``least`` times, as arrays of word hashes.
+
+    Edges are dealt out in the order of their words, so those that leave a node stand together, wherever a hot
+    node is cut. A phrase's flow is then the sum over a stretch of rows. Only sums that may go on in another
+    batch, and those that are large enough, are handed on.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            words, n = [batch.column(k).to_numpy() for k in range(LONGEST)], batch.column(LONGEST).to_numpy()
+            new = np.append(True, words[0][1:] != words[0][:-1])
+            for size in range(2, LONGEST + 1):
+                new[1:] |= words[size - 1][1:] != words[size - 1][:-1]
+                at = np.flatnonzero(new)
+                flow = np.add.reduceat(n, at)
+                open_ = np.isin(np.arange(len(at)), (0, len(at) - 1))
+                kept = (words[size - 1][at] != 0) & ((flow >= least) | open_)
+                rows = np.stack([word[at[kept]] for word in words[:size]], 1)
+                path = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * size), pa.array(rows.ravel()))
+                yield pa.RecordBatch.from_arrays([path, pa.array(flow[kept])], names=["path", "n"])
+
+    flows = edges.repartitionByRange(*_WORDS).sortWithinPartitions(*_WORDS).mapInArrow(run, "path array<bigint>, n bigint")
+    return flows.groupBy("path").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
 def _compacted(paths: DataFrame) -> DataFrame:
