@@ -1,17 +1,17 @@
 """Incremental ingestion: each scheduled run takes only the landed files not processed before.
 
-State lives in two tables under the state folder, each partitioned by run:
-
-* ``accepted``: distinct parsed lines of passing files (the eleven fields
-  before the fill) with a key of the whole line, appended once per run;
-* ``processed``: every file the run looked at, with its gate result.
-
-A run appends the passing lines that equal no accepted line (nulls equal):
-an anti-join on the key, the one column that a run reads of what earlier runs
-accepted. The purchase table
-is the accepted lines filled and tagged. Files are recorded as processed only
-after their lines are written, and only lines of recorded runs are read, so the
-lines of a run that stopped midway stay invisible and are taken up again.
+State lives under the state folder:
+
+* ``accepted``: distinct parsed lines of passing files (the eleven fields before the
+  fill), in a folder for each run;
+* ``seen``: the keys of these lines (see ``plans.seen_rows``), of which a run reads only
+  those that its own lines may equal;
+* ``processed``: every file a run looked at, with its gate result.
+
+A run adds the passing lines that equal no accepted line (nulls equal). The purchase table
+is the accepted lines filled and tagged. Files are recorded as processed only after the
+lines and their keys are written, and only lines of recorded runs are read. So the lines of
+a run that stopped midway stay invisible, and the next run replaces what it left.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.operators import ingest
-from basketlens.operators.cleaning import deduplicate, to_purchase_rows, unseen, with_row_key
+from basketlens.operators.cleaning import deduplicate, to_purchase_rows, with_row_key
+from basketlens.plans import seen_rows
 from basketlens.schema import FIELDS, PURCHASE_SCHEMA
 from basketlens.session import new_run_id
 from basketlens.sources.raw import typed_lines
@@ -62,18 +63,31 @@ def purchase_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def ingest_new_files(spark: SparkSession, files: DataFrame, lines: DataFrame, state_dir: str,
                      run_id: str | None = None) -> str:
-    """One scheduled run over the files landed so far; returns the run id."""
+    """One scheduled run over the files landed so far; returns the run id.
+
+    Under the id of a run that stopped midway, the run is made anew; under that of a complete
+    run, nothing happens.
+    """
     run_id = run_id or new_run_id()
-    seen = processed_files(spark, state_dir).select("file_id")
-    new_files = files.join(seen, "file_id", "left_anti")
+    processed = processed_files(spark, state_dir)
+    runs = {r["run_id"] for r in processed.select("run_id").distinct().collect()}
+    if run_id in runs:
+        return run_id
+    new_files = files.join(processed.select("file_id"), "file_id", "left_anti")
     new_lines = lines.join(new_files.select("file_id"), "file_id", "left_semi")
-    typed = typed_lines(new_lines, new_files)
+    typed_lines(new_lines, new_files).write.mode("overwrite").parquet(f"{state_dir}/typed/run_id={run_id}")
+    typed = spark.read.parquet(f"{state_dir}/typed/run_id={run_id}")
     verdicts = ingest.file_verdicts(new_files, typed)
-    candidates = deduplicate(ingest.passing_lines(new_files, typed, verdicts).select(*FIELDS))
-    fresh = unseen(with_row_key(candidates), accepted_lines(spark, state_dir))
-    (fresh.withColumn("run_id", F.lit(run_id))
-     .write.mode("append").partitionBy("run_id").parquet(f"{state_dir}/accepted"))
+    candidates = with_row_key(deduplicate(ingest.passing_lines(new_files, typed, verdicts).select(*FIELDS))).persist()
+    try:
+        seen, place = f"{state_dir}/seen", len(runs)
+        seen_rows.merge_before(spark, seen, place)
+        path = f"{state_dir}/accepted/run_id={run_id}"
+        seen_rows.unseen(candidates, seen, place).write.mode("overwrite").parquet(path)
+        seen_rows.add(spark.read.schema(_accepted_schema()).parquet(path), seen, place)
+    finally:
+        candidates.unpersist()
     # A file whose lines haven't landed yet is taken up again by the next run.
-    (verdicts.where("lines > 0").select("file_id", "reason", "passed", F.lit(run_id).alias("run_id"))
-     .write.mode("append").partitionBy("run_id").parquet(f"{state_dir}/processed"))
+    (verdicts.where("lines > 0").select("file_id", "reason", "passed")
+     .write.mode("overwrite").parquet(f"{state_dir}/processed/run_id={run_id}"))
     return run_id

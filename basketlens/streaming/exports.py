@@ -11,8 +11,9 @@ gates as the batch job and writes, under the state folder, one folder per
 epoch of every output:
 
 * ``accepted``: distinct kept lines not accepted by an earlier epoch, with the
-  file, line number, receipt time and extract date of the copy seen first, and a
-  key of the line, the one column that later epochs read;
+  file, line number, receipt time and extract date of the copy seen first;
+* ``seen``: the keys of these lines (see ``plans.seen_rows``), of which an epoch reads
+  only those that its own lines may equal;
 * ``quarantine``: failed files with their reason;
 * ``scorecards``: one quality scorecard per file;
 * ``extract_days``: the epoch's lines per extract date.
@@ -35,8 +36,9 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens.functions.derive import value_segment
 from basketlens.functions.money import cents, mean_half_up, scaled, to_decimal
 from basketlens.operators import quality
-from basketlens.operators.cleaning import to_purchase_rows, unseen, with_row_key
+from basketlens.operators.cleaning import to_purchase_rows, with_row_key
 from basketlens.operators.deliveries import delay_hours
+from basketlens.plans import seen_rows
 from basketlens.schema import FIELDS, PURCHASE_SCHEMA, RAW_LINE_SCHEMA
 from basketlens.sources.raw import typed_lines
 from basketlens.sources.tables import spread
@@ -96,11 +98,12 @@ def process_batch(batch: DataFrame, epoch_id: int, files: DataFrame, state_dir:
         candidates = (groups.join(gates.where("passed").select("file_id"), "file_id", "left_semi")
                       .groupBy(*FIELDS).agg(first)
                       .select(*FIELDS, "first.*"))
-        candidates = with_row_key(candidates)
-        earlier = _read_output(spark, state_dir, "accepted")
-        if earlier is not None:
-            candidates = unseen(candidates, earlier.where(F.col("epoch") < F.lit(int(epoch_id))))
-        candidates.write.mode("overwrite").parquet(_epoch_path(state_dir, "accepted", epoch_id))
+        candidates = with_row_key(candidates).persist()
+        seen, path = f"{state_dir.rstrip('/')}/seen", _epoch_path(state_dir, "accepted", epoch_id)
+        seen_rows.merge_before(spark, seen, epoch_id)
+        seen_rows.unseen(candidates, seen, epoch_id).write.mode("overwrite").parquet(path)
+        seen_rows.add(spark.read.schema(candidates.schema).parquet(path), seen, epoch_id)
+        candidates.unpersist()
         gates.unpersist()
     finally:
         groups.unpersist()
