@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.derive import DEFAULT_AS_OF, product_category, purchase_date, value_segment
-from basketlens.functions.money import cents, mean_half_up, money_mean, money_sum, scaled, to_decimal
+from basketlens.functions.money import exact_total, mean_half_up, money_mean, money_sum
 
 
 def prepare(purchases: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -76,9 +76,8 @@ def customer_kpis(purchases: DataFrame, key: str = "customer_id") -> DataFrame:
     """
     return (purchases.groupBy(key)
             .agg(
-                to_decimal(F.sum(cents(F.col("total_spend"))), 14, 2).alias("lifetime_spend"),
-                mean_half_up(F.sum(scaled(F.col("average_rating"), 4)), F.count("average_rating"),
-                             4, 4).alias("avg_rating"),
+                money_sum(F.col("total_spend"), 14).alias("lifetime_spend"),
+                mean_half_up(exact_total(F.col("average_rating"), 4), F.count("average_rating"), 4, 4).alias("avg_rating"),
                 F.sum(F.col("items_purchased").cast("long")).alias("total_items"),
                 F.max("membership_type").alias("membership_type"),
                 F.max("city").alias("city"),

@@ -3,7 +3,7 @@
 The header names are those of the raw exports, and ``data_source``. Written text
 keeps every value exactly (no trimming; nulls as ``\\N`` so an empty text and a
 null stay apart). Reading binds columns by the header names, never by position,
-and parses the numbers with the same rules as the raw exports.
+and casts the numbers as they were written, NaN and infinities included.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.parse import parse_double, parse_integral
-from basketlens.schema import DOUBLE_FIELDS, FIELD_TO_HEADER, INT_FIELDS, LONG_FIELDS, PURCHASE_COLUMNS
+from basketlens.schema import FIELD_TO_HEADER, PURCHASE_COLUMNS, PURCHASE_SCHEMA
 from basketlens.session import new_run_id
 from basketlens.sources.outputs import commit_run, current_run, run_path
 from basketlens.sources.csv_text import read_csv, write_csv
@@ -34,15 +33,7 @@ def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
     for name in PURCHASE_COLUMNS:
         header = FIELD_TO_HEADER.get(name, name)
         c = F.col(f"`{header}`") if header in present else F.lit(None).cast("string")
-        if name in LONG_FIELDS:
-            c = parse_integral(c, "bigint")
-        elif name in INT_FIELDS:
-            c = parse_integral(c, "int")
-        elif name in DOUBLE_FIELDS:
-            c = parse_double(c)
-        elif name == "discount_applied":
-            c = c.cast("boolean")
-        cols.append(c.alias(name))
+        cols.append(c.cast(PURCHASE_SCHEMA[name].dataType).alias(name))
     return text.select(*cols)
 
 

@@ -33,9 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlens.functions.derive import value_segment
-from basketlens.functions.money import cents, mean_half_up, scaled, to_decimal
-from basketlens.operators import quality
+from basketlens.operators import marts, quality
 from basketlens.operators.cleaning import to_purchase_rows, with_row_key
 from basketlens.operators.deliveries import delay_hours
 from basketlens.plans import seen_rows
@@ -162,23 +160,12 @@ def ingested_rows(spark: SparkSession, state_dir: str) -> DataFrame:
 def daily_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
     """Daily revenue mart over the kept rows, each dated from its file's extract date."""
     dated = F.date_sub(F.col("extract_date"), F.col("days_since_last_purchase"))
-    g = _accepted(spark, state_dir).groupBy(dated.alias("purchase_date")).agg(
-        F.sum(cents(F.col("total_spend"))).alias("s"), F.count(F.lit(1)).alias("n"), F.count("total_spend").alias("nv"))
-    return g.select("purchase_date", to_decimal(F.col("s"), 18).alias("revenue"),
-                    F.col("n").alias("transactions"),
-                    mean_half_up(F.col("s"), F.col("nv"), 2, 10).alias("avg_order_value"))
+    return marts.daily_revenue(_accepted(spark, state_dir).withColumn("purchase_date", dated))
 
 
 def customer_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per-account lifetime spend, rating, items, greatest tier and city, and segment."""
-    g = _accepted(spark, state_dir).groupBy("customer_id").agg(
-        F.sum(cents(F.col("total_spend"))).alias("s"), F.sum(scaled(F.col("average_rating"), 4)).alias("r"),
-        F.count("average_rating").alias("nr"), F.sum(F.col("items_purchased").cast("long")).alias("items"),
-        F.max("membership_type").alias("membership_type"), F.max("city").alias("city"))
-    return g.select("customer_id", to_decimal(F.col("s"), 14).alias("lifetime_spend"),
-                    mean_half_up(F.col("r"), F.col("nr"), 4, 4).alias("avg_rating"),
-                    F.col("items").alias("total_items"), "membership_type", "city") \
-            .withColumn("segment", value_segment(F.col("lifetime_spend")))
+    return marts.customer_kpis(_accepted(spark, state_dir))
 
 
 def file_scorecards(spark: SparkSession, state_dir: str) -> DataFrame:
