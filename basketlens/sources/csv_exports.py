@@ -3,18 +3,27 @@
 Exports differ in their headers (columns reordered, added or left out), so every
 file's fields are bound by the names in its own header, never by position.
 Quoted fields may hold commas, quotes, backslashes and line breaks; text is kept
-exactly, spaces included. Since a line break may stand inside a field, a file
-can't be split: one task reads a file from start to end, record by record,
-without holding it in memory.
+exactly, spaces included.
+
+A large file is read by many tasks, one for each split. Whether a split begins
+inside a quoted field follows from the quotes before it: an odd number leaves a
+field open. So the quotes of each split are counted first. Then every task joins
+the lines of its records, and only records that reach over a split's end are put
+together afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.schema import FIELD_TO_HEADER, FIELDS
+from basketlens.session import new_run_id, work_path
 
 # Extract date written in export file names, e.g. purchase_export_20260115_0000000.csv.
 EXTRACT_DATE_PATTERN = r"(\d{8})"
@@ -28,28 +37,63 @@ def _names(cells: Column) -> Column:
                        lambda c: F.coalesce(c, F.lit("")))
 
 
-def _widest_header(spark: SparkSession, path: str) -> int:
-    """An upper bound on the number of names in any header under ``path``."""
-    lines = (spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-             .select(F.col("_metadata.file_path").alias("file_path"), "value", F.monotonically_increasing_id().alias("at")))
-    first = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("value"))
-
-    def count(char: str) -> Column:
-        return F.length("value") - F.length(F.replace("value", F.lit(char), F.lit("")))
-
-    found = first.agg(F.max(count(",")).alias("commas"), F.max(F.when(count('"') % 2 == 1, F.col("file_path"))).alias("broken")).first()
-    if found["broken"]:
-        raise ValueError(f"a header name holds a line break: {found['broken']}")
-    return (found["commas"] or 0) + 1
+def _open_splits(lines: DataFrame) -> set[tuple[str, int]]:
+    """(file, first byte) of the splits that begin inside a quoted field: one entry per split at most."""
+    odd = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    splits = lines.groupBy("file_path", "split").agg(F.sum(odd).alias("quotes"))
+    before = F.sum("quotes").over(Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    return {tuple(r) for r in splits.select("file_path", "split", (before % 2).alias("open")).where("open = 1").drop("open").collect()}
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Every CSV record with its file and its place in reading order; blank cells are null."""
-    names = [f"c{i}" for i in range(_widest_header(spark, path))]
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    rows = spark.read.schema(schema).csv(path, multiLine=True, quote='"', escape='"', header=False)
-    return rows.select(F.col("_metadata.file_path").alias("file_path"), F.array(*names).alias("cells"),
-                       F.monotonically_increasing_id().alias("at"))
+    """(file_path, split, place, text): every record that isn't a blank line, and its place among those that begin in its split."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("split"), "value")
+    opened = spark.sparkContext.broadcast(_open_splits(lines))
+    names = ["file_path", "split", "place", "open", "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, held, place, inside, rows = None, None, 0, False, []
+        for batch in batches:
+            odd = pc.bit_wise_and(pc.count_substring(batch.column(2), '"'), 1).to_pylist()
+            for file, split, text, odd_quotes in zip(*(batch.column(k).to_pylist() for k in range(3)), odd):
+                if (file, split) != here:
+                    if held is not None:
+                        rows.append((*here, place, inside, "\n".join(held)))
+                    here, place, inside = (file, split), 0, (file, split) in opened.value
+                    held = [] if inside else None
+                if inside:
+                    held.append(text)
+                else:
+                    if held is not None:
+                        rows.append((*here, place, False, "\n".join(held)))
+                        held = None
+                    if text not in ("", "\r"):
+                        held, place = [text], place + 1
+                inside ^= odd_quotes == 1
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+                rows = []
+        if held is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([c]) for c in (*here, place, bool(inside), "\n".join(held))], names=names)
+
+    stored = work_path(spark, "exports", new_run_id())
+    lines.mapInArrow(run, "file_path string, split bigint, place bigint, open boolean, text string").write.parquet(stored)
+    found = spark.read.parquet(stored)
+    # What a split's end cuts: a record's beginning, and parts with place 0 in the splits that follow.
+    parts = found.where("open or place = 0")
+    begun = F.sum(F.when(F.col("place") > 0, 1).otherwise(0)).over(Window.partitionBy("file_path").orderBy("split", "place"))
+    joined = (parts.withColumn("record", begun).groupBy("file_path", "record")
+              .agg(F.array_sort(F.collect_list(F.struct("split", "place", "text"))).alias("parts"))
+              .select("file_path", F.col("parts")[0]["split"].alias("split"), F.col("parts")[0]["place"].alias("place"), F.array_join("parts.text", "\n").alias("text")))
+    return found.where("not open and place > 0").drop("open").unionByName(joined).withColumn("text", F.regexp_replace("text", "\r$", ""))
+
+
+def _cells(text: Column, width: int) -> Column:
+    """The fields of a record as an array; blank ones are null."""
+    names = [f"c{i}" for i in range(width)]
+    parsed = F.from_csv(text, ", ".join(f"{n} string" for n in names), {"quote": '"', "escape": '"', "maxCharsPerColumn": "-1", "maxColumns": str(width + 1)})
+    return F.array(*[parsed[n] for n in names])
 
 
 def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -62,7 +106,11 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     passes over files of zero bytes.
     """
     records = _records(spark, path)
-    heads = records.groupBy("file_path").agg(F.min("at").alias("first"), F.min_by("cells", "at").alias("cells"))
+    place = F.struct("split", "place")
+    heads = records.groupBy("file_path").agg(F.min_by("text", place).alias("text"))
+    commas = F.length("text") - F.length(F.replace("text", F.lit(","), F.lit("")))
+    width = (heads.agg(F.max(commas)).first()[0] or 0) + 1
+    heads = heads.select("file_path", _names(_cells(F.col("text"), width)).alias("header"))
     listed = spark.read.format("binaryFile").load(path).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("byte_size"),
         F.col("_metadata.file_modification_time").alias("received_at"))
@@ -72,13 +120,16 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
                      "received_at",
                      F.to_date(F.regexp_extract(F.element_at(F.split("file_path", "/"), -1),
                                                 EXTRACT_DATE_PATTERN, 1), "yyyyMMdd").alias("extract_date"),
-                     F.coalesce(_names(F.col("cells")), F.array().cast("array<string>")).alias("header"),
+                     F.coalesce("header", F.array().cast("array<string>")).alias("header"),
                      "byte_size"))
-    bound = (records.join(heads.select("file_path", "first", _names(F.col("cells")).alias("header")), "file_path")
-             .where(F.col("at") > F.col("first")))
+    # The records before each split, and its file's header: one row per split.
+    earlier = F.sum("n").over(Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    splits = records.groupBy("file_path", "split").agg(F.count("*").alias("n"))
+    splits = splits.select("file_path", "split", F.coalesce(earlier, F.lit(0)).alias("earlier")).join(heads, "file_path")
+    bound = (records.join(splits, ["file_path", "split"]).withColumn("line_no", F.col("earlier") + F.col("place")).where("line_no > 1")
+             .select("file_path", "header", "line_no", _cells(F.col("text"), width).alias("cells")))
     fields = []
     for name in FIELDS:
         pos = F.array_position(F.col("header"), FIELD_TO_HEADER[name])
         fields.append(F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int"))).alias(name))
-    return files, bound.select(F.xxhash64("file_path").alias("file_id"),
-                               (F.col("at") - F.col("first") + 1).cast("int").alias("line_no"), *fields)
+    return files, bound.select(F.xxhash64("file_path").alias("file_id"), F.col("line_no").cast("int").alias("line_no"), *fields)

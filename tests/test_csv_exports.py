@@ -13,10 +13,10 @@ FILES = {
     "purchase_export_20260115_0000001.csv": (
         "Customer ID,Gender,Age,City,Membership Type,Total Spend,Items Purchased,Average Rating,"
         "Discount Applied,Days Since Last Purchase,Satisfaction Level\n"
-        "101,Female,52,Tulsa,Gold,963.4,12,4.8,TRUE,9,Satisfied\n"
-        "102,Male, 34,Boise,Silver,611.7,9,3.7,FALSE,44,\n"
+        "7011,Male,28,Chicago,Silver,120.5,3,2.1,FALSE,61,Neutral\n"
+        "7012,Female, 66,Miami,Bronze,88.0,1,4.4,TRUE,5,\n"
         "\n"
-        "102,Male, 34,Boise,Silver,611.7,9,3.7,FALSE,44,\n"),
+        "7012,Female, 66,Miami,Bronze,88.0,1,4.4,TRUE,5,\n"),
     "purchase_export_20260201_0000002.csv": (
         "Total Spend,Customer ID,Gender,Age,City,Membership Type,Items Purchased,Average Rating,"
         "Discount Applied,Days Since Last Purchase,Satisfaction Level\n"
@@ -51,7 +51,7 @@ def test_exports_read_back_by_header_name(spark):
     quoted = rows[("purchase_export_20260201_0000002.csv", 2)]
     assert quoted["total_spend"] == "$2,045.10" and quoted["customer_id"] == "103"
     assert quoted["city"] == "Miami " and quoted["discount_applied"] == "yes "
-    assert rows[("purchase_export_20260115_0000001.csv", 3)]["age"] == " 34"
+    assert rows[("purchase_export_20260115_0000001.csv", 3)]["age"] == " 66"
     assert rows[("purchase_export_20260301_0000003.csv", 2)]["age"] is None
 
 
@@ -67,8 +67,8 @@ def test_exports_feed_the_gates(spark):
     assert by_name["purchase_export_20260115_0000001.csv"] is None
     kept = ingest.ingest_rows(files, typed).collect()
     # The doubled line is kept once; the spend written with a currency sign fails the critical gate.
-    assert sorted(r["customer_id"] for r in kept) == [101, 102, 104]
-    assert [r["satisfaction_level"] for r in kept if r["customer_id"] == 102] == ["Unknown"]
+    assert sorted(r["customer_id"] for r in kept) == [104, 7011, 7012]
+    assert [r["satisfaction_level"] for r in kept if r["customer_id"] == 7012] == ["Unknown"]
 
 
 def test_line_numbers_exact_across_many_splits(spark):
@@ -88,6 +88,30 @@ def test_line_numbers_exact_across_many_splits(spark):
     assert got == {i + 2: str(1000 + i) for i in range(3000)}
 
 
+def test_a_large_export_is_read_by_many_tasks(spark):
+    import csv
+    import random
+
+    folder, rng = tempfile.mkdtemp(prefix="run-", dir="/tmp"), random.Random(3)
+    # Cities made up for the test: long, and with quotes, commas and line breaks that a split may cut.
+    cities = ["".join(rng.choices(["a", "B ", ",", '"', "\n", "\r\n", "é", "\n\n"], k=rng.choice([1, 5, 9000 if i % 97 == 0 else 30]))) + "x" for i in range(800)]
+    with open(os.path.join(folder, "purchase_export_20260401_0000009.csv"), "w", newline="", encoding="utf-8") as fh:
+        fh.write("\n\r\n")
+        w = csv.writer(fh, lineterminator="\r\n")
+        w.writerow(["Customer ID", "Remark\nof the clerk", "City", "Total Spend"])
+        w.writerows([i, "", city, i / 4] for i, city in enumerate(cities))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+        files, lines = read_exports(spark, folder)
+        assert files.first()["header"] == ["Customer ID", "Remark\nof the clerk", "City", "Total Spend"]
+        got = {r["line_no"]: (r["customer_id"], r["city"], r["total_spend"]) for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {i + 2: (str(i), city, str(i / 4)) for i, city in enumerate(cities)}
+
+
 def test_dirty_lines_round_trip_through_csv_files(spark, sf001):
     import csv
 
