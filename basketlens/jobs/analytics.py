@@ -267,3 +267,15 @@ def spend_regression(spark: SparkSession, root: str) -> DataFrame:
     from basketlens.operators import learning
 
     return learning.spend_regression(purchases(spark, root))
+
+
+def repeat_purchase_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of buying again within two weeks for held-out accounts."""
+    from basketlens.operators import learning
+
+    return learning.repeat_purchase_scores(purchases(spark, root))
+
+
+def shareable_purchases(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Purchase rows in which no account stands out by gender, age band, city and tier."""
+    return insights.shareable_purchases(purchases(spark, root), k)

@@ -438,3 +438,13 @@ CUSTOMER_MART_HISTORY_AS_OF_SQL = f"""
 SELECT * FROM ({SEGMENT_HISTORY_SCD2_SQL})
 WHERE valid_from <= TIMESTAMP '2025-11-15 02:00:00' AND (valid_to IS NULL OR valid_to > TIMESTAMP '2025-11-15 02:00:00')
 """
+
+# Purchases of groups with ten accounts or more that gender, age band, city and tier don't tell apart.
+SHAREABLE_PURCHASES_SQL = """
+WITH p AS (SELECT *, CAST(floor(age / 10) * 10 AS INTEGER) AS age_band FROM customer_purchases),
+g AS (SELECT gender, age_band, city, membership_type FROM p GROUP BY ALL HAVING count(DISTINCT customer_id) >= 10)
+SELECT p.gender, p.age_band, p.city, p.membership_type, total_spend, items_purchased, average_rating, discount_applied,
+       days_since_last_purchase, satisfaction_level
+FROM p JOIN g ON p.gender IS NOT DISTINCT FROM g.gender AND p.age_band IS NOT DISTINCT FROM g.age_band
+             AND p.city IS NOT DISTINCT FROM g.city AND p.membership_type IS NOT DISTINCT FROM g.membership_type
+"""

@@ -52,3 +52,13 @@ SELECT 'revenue_per_day' AS table_name, count(*) FILTER (WHERE NOT coalesce(bad,
 UNION ALL SELECT 'top_products', count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad) FROM t
 UNION ALL SELECT 'customer_segmentation', count(*) FILTER (WHERE NOT coalesce(bad, false)), count(*) FILTER (WHERE bad) FROM c
 """
+
+# The customer mart of the purchases and the ingested exports, without three erased accounts.
+REFRESH_MARTS_INCREMENTALLY_SQL = CUSTOMER_SEGMENTATION_SQL.replace("FROM customer_purchases", f"""FROM (
+  SELECT * FROM customer_purchases UNION ALL SELECT * FROM ({INGEST_PURCHASES_SQL}))
+  WHERE customer_id NOT IN (1000, 1042, 2051)""")
+
+# The ingested exports as if those received in June 2026 had never landed.
+WITHDRAW_EXPORT_FILES_SQL = INGEST_PURCHASES_SQL.replace("WHERE passed)", """WHERE passed
+  AND file_id NOT IN (SELECT file_id FROM landed_files
+                      WHERE received_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND received_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'))""")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlens.operators import cleaning, ingest, quality, tracing
+from basketlens.operators import cleaning, drift, ingest, labels, quality, timeseries, tracing
+from basketlens.session import default_output, new_run_id
 from basketlens.sources.raw import typed_lines
 from basketlens.sources.tables import landed_files, raw_lines
 
@@ -86,3 +88,24 @@ def purchase_row_lineage(spark: SparkSession, root: str) -> DataFrame:
 def rejected_line_details(spark: SparkSession, root: str) -> DataFrame:
     """Every critical field that could not be used, with its text as it landed."""
     return tracing.rejected_line_details(landed_files(spark, root), raw_lines(spark, root))
+
+
+def export_file_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of each file's numbers from those of all other files, per column."""
+    return drift.file_drift(typed_purchase_scan(spark, root))
+
+
+def revenue_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each purchase date as it was known after every day of arrivals (UTC)."""
+    files = landed_files(spark, root)
+    rows = tracing.purchase_row_lineage(files, raw_lines(spark, root)).join(files.select("file_id", "extract_date", "received_at"), "file_id")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+    return timeseries.revenue_as_known(rows.select(F.date_sub("extract_date", F.col("days_since_last_purchase")).alias("purchase_date"),
+                                                   day.alias("known_on"), "total_spend"))
+
+
+def standardise_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw line with its labels in their allowed spelling; labels that match nothing are written as a list."""
+    lines = labels.standardise_labels(typed_purchase_scan(spark, root))
+    quality.unexpected_values(lines).write.mode("overwrite").parquet(f"{default_output(spark, 'unmatched_labels', root)}/{new_run_id()}")
+    return lines

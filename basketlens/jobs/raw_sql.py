@@ -246,3 +246,30 @@ QUARANTINED_FILES_SQL = f"""
 SELECT f.file_id, f.file_name, f.received_at, f.extract_date, g.reason
 FROM landed_files f JOIN ({FILE_GATE_RESULTS_SQL}) g USING (file_id) WHERE NOT g.passed
 """
+
+# Distance of each file's numbers from those of all other files, over every value that occurs.
+_CELLS = " UNION ALL ".join(f"SELECT file_id, '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM t WHERE {c} IS NOT NULL" for c, _, _ in _RANGES)
+EXPORT_FILE_DRIFT_SQL = f"""
+WITH t AS ({TYPED_LINES_SQL}), u AS ({_CELLS}),
+f AS (SELECT file_id, column_name, count(*) AS n FROM u GROUP BY ALL),
+a AS (SELECT column_name, count(*) AS total FROM u GROUP BY ALL),
+v AS (SELECT column_name, v, count(*) AS n FROM u GROUP BY ALL),
+c AS (SELECT column_name, v, sum(n) OVER (PARTITION BY column_name ORDER BY v) AS upto FROM v),
+o AS (SELECT file_id, column_name, v, count(*) AS n FROM u GROUP BY ALL),
+g AS (SELECT f.file_id, column_name, f.n AS file_values, total - f.n AS other_values, upto,
+             sum(coalesce(o.n, 0)) OVER (PARTITION BY f.file_id, column_name ORDER BY c.v) AS own
+      FROM f JOIN a USING (column_name) JOIN c USING (column_name) LEFT JOIN o ON o.file_id = f.file_id AND o.column_name = c.column_name AND o.v = c.v)
+SELECT file_id, column_name, file_values, other_values, CAST(max(abs(own / file_values - (upto - own) / other_values)) AS DOUBLE) AS distance
+FROM g WHERE other_values > 0 GROUP BY ALL
+"""
+
+# Revenue of each purchase date by the day on which its rows arrived first.
+REVENUE_AS_KNOWN_SQL = f"""
+WITH r AS (SELECT CAST(extract_date - days_since_last_purchase AS DATE) AS purchase_date,
+                  CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS known_on, CAST(round(total_spend * 100) AS BIGINT) AS c
+           FROM ({PURCHASE_ROW_LINEAGE_SQL}) JOIN landed_files USING (file_id)),
+d AS (SELECT purchase_date, known_on, sum(c) AS s, count(*) AS n FROM r GROUP BY ALL)
+SELECT purchase_date, known_on, CAST(CAST(s AS DECIMAL(30,0)) * 0.01 AS DECIMAL(18,2)) AS added_revenue, n AS added_orders,
+       CAST(CAST(sum(s) OVER w AS DECIMAL(30,0)) * 0.01 AS DECIMAL(18,2)) AS revenue, CAST(sum(n) OVER w AS BIGINT) AS orders
+FROM d WINDOW w AS (PARTITION BY purchase_date ORDER BY known_on)
+"""

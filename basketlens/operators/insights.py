@@ -98,3 +98,18 @@ def segment_tier_matrix(customers: DataFrame) -> DataFrame:
 def preview(customers: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` accounts by lifetime spend (descending, nulls last, ties by id)."""
     return customers.orderBy(F.col("lifetime_spend").desc_nulls_last(), F.col("customer_id").asc()).limit(n)
+
+
+def shareable_purchases(purchases: DataFrame, k: int = 10) -> DataFrame:
+    """Purchase rows without ids, of groups in which at least ``k`` accounts can't be told apart.
+
+    A group has the same gender, ten-year age band, city and tier; nulls equal each other. Rows of
+    smaller groups are left out whole. An account counts once per group.
+    """
+    group = ["gender", "age_band", "city", "membership_type"]
+    banded = purchases.withColumn("age_band", (F.floor(F.col("age") / 10) * 10).cast("int"))
+    accounts = banded.select(*group, "customer_id").distinct().groupBy(*group).count().where(F.col("count") >= k)
+    large = accounts.select(*[F.col(c).alias(f"_{c}") for c in group])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    return banded.join(large, same, "left_semi").select(
+        *group, "total_spend", "items_purchased", "average_rating", "discount_applied", "days_since_last_purchase", "satisfaction_level")

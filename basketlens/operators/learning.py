@@ -178,3 +178,34 @@ def spend_regression(purchases: DataFrame, reg: float = 1e-6) -> DataFrame:
     scored = model.transform(tested)
     return scored.select("customer_id", F.col("total_spend").alias("actual"),
                          F.col("prediction").cast("double").alias("predicted"))
+
+
+_HISTORY = ["orders", "recency", "days_known", "spend", "items"]
+
+
+def repeat_purchase_scores(purchases: DataFrame, horizon: int = 14) -> DataFrame:
+    """Predict which accounts buy again in the last ``horizon`` days, from what they did before.
+
+    A logistic regression learns from the training accounts and scores the held-out ones. Purchases within
+    the horizon are only used as the outcome. Without both outcomes among the training accounts, each
+    held-out account gets their share. Purchases without a date are left out.
+    """
+    ago = F.col("days_since_last_purchase")
+    before = ago >= horizon
+    past = lambda c: F.when(before, c)
+    history = purchases.where(ago.isNotNull()).groupBy("customer_id").agg(
+        F.log1p(F.count_if(before)).alias("orders"), F.min(past(ago)).cast("double").alias("recency"), F.max(past(ago)).cast("double").alias("days_known"),
+        F.log1p(F.greatest(F.avg(past(F.col("total_spend"))), F.lit(0.0))).alias("spend"), F.avg(past(F.col("items_purchased"))).alias("items"),
+        (F.count_if(~before) > 0).alias("bought_again")).where("recency is not null")
+    rows = history.fillna(0.0, _HISTORY).persist()
+    try:
+        train = rows.where(~held_out(F.col("customer_id"))).withColumn("label", F.col("bought_again").cast("double"))
+        tested, share = rows.where(held_out(F.col("customer_id"))), train.agg(F.avg("label")).first()[0]
+        if not share or share == 1.0:
+            return tested.select("customer_id", "bought_again", F.lit(float(share or 0.0)).alias("p_bought_again"))
+        assembler = VectorAssembler(inputCols=_HISTORY, outputCol="features")
+        model = LogisticRegression(regParam=1e-4, maxIter=50).fit(assembler.transform(train))
+        scored = model.transform(assembler.transform(tested))
+        return scored.select("customer_id", "bought_again", vector_to_array("probability")[1].alias("p_bought_again"))
+    finally:
+        rows.unpersist()

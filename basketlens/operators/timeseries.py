@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.derive import DEFAULT_AS_OF, purchase_date, week_start, month_start
-from basketlens.functions.money import cents, mean_half_up, ratio, to_decimal
+from basketlens.functions.money import cents, exact_total, mean_half_up, ratio, to_decimal
 
 
 def dated(purchases: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -121,3 +121,15 @@ def cohort_retention(purchases: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     size = F.max(F.when(F.col("weeks_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_week"))
     return (counts.withColumn("cohort_size", size)
             .withColumn("retention", ratio(F.col("customers"), F.col("cohort_size"))))
+
+
+def revenue_as_known(arrivals: DataFrame) -> DataFrame:
+    """How the revenue of each purchase date grew with every day on which rows of it arrived.
+
+    ``arrivals`` has ``purchase_date``, ``known_on`` and ``total_spend``. The running totals stand over
+    daily sums, at most one row per purchase date and day of arrival.
+    """
+    daily = arrivals.groupBy("purchase_date", "known_on").agg(exact_total(F.col("total_spend")).alias("s"), F.count(F.lit(1)).alias("added_orders"))
+    so_far = Window.partitionBy("purchase_date").orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("purchase_date", "known_on", to_decimal(F.col("s"), 18).alias("added_revenue"), "added_orders",
+                        to_decimal(F.sum("s").over(so_far), 18).alias("revenue"), F.sum("added_orders").over(so_far).alias("orders"))

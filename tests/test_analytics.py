@@ -15,7 +15,7 @@ NAMES = [
     "monthly_revenue", "recency_distribution", "first_purchase_cohorts", "tier_profile_from_seed",
     "source_profile_comparison", "spend_outliers_by_tier", "revenue_reconciliation",
     "mart_conformance_violations", "upsert_segment_snapshot", "segment_changes", "segment_history_scd2",
-    "cohort_retention", "rfm_scores", "customer_mart_history_as_of",
+    "cohort_retention", "rfm_scores", "customer_mart_history_as_of", "shareable_purchases",
 ]
 FILE_NAMES = ["late_files", "redelivered_files"]
 

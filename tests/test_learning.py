@@ -60,3 +60,28 @@ def test_regression_beats_tier_means(spark, sf01):
     base = test["membership_type"].map(means).fillna(train["total_spend"].mean())
     base_rmse = math.sqrt(((test["total_spend"] - base) ** 2).mean())
     assert rmse <= 1.01 * base_rmse
+
+
+def test_repeat_purchases_are_predicted_from_the_past(spark, sf01):
+    out = jobs.repeat_purchase_scores(spark, sf01).toPandas()
+    rows = purchases(spark, sf01).dropna(subset=["days_since_last_purchase"]).toPandas()
+    days = rows.groupby("customer_id")["days_since_last_purchase"]
+    known, again = days.max() >= 14, days.min() < 14
+    test = known.index % 10 == 0
+    share = again[known & ~test].mean()
+    assert sorted(out["customer_id"]) == sorted(known.index[known & test])
+    label = again.loc[out["customer_id"]].to_numpy()
+    assert (out["bought_again"].to_numpy() == label).all()
+    loss = lambda p: -np.where(label, np.log(np.clip(p, 1e-6, 1 - 1e-6)), np.log(1 - np.clip(p, 1e-6, 1 - 1e-6))).mean()
+    assert loss(out["p_bought_again"].to_numpy()) <= 1.02 * loss(np.full(len(out), share))
+
+
+def test_later_purchases_of_scored_accounts_change_no_score(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from basketlens.operators.learning import repeat_purchase_scores
+
+    rows = purchases(spark, sf01)
+    fewer = rows.where((F.col("customer_id") % 10 != 0) | (F.col("days_since_last_purchase") >= 14))
+    scores = lambda df: {r["customer_id"]: round(r["p_bought_again"], 9) for r in repeat_purchase_scores(df).collect()}
+    assert scores(rows) == scores(fewer)

@@ -19,6 +19,8 @@ CHECKED = {
     "cleaning_stats": sql.CLEANING_STATS_SQL,
     "purchase_row_lineage": sql.PURCHASE_ROW_LINEAGE_SQL,
     "rejected_line_details": sql.REJECTED_LINE_DETAILS_SQL,
+    "export_file_drift": sql.EXPORT_FILE_DRIFT_SQL,
+    "revenue_as_known": sql.REVENUE_AS_KNOWN_SQL,
     "ingested_rows": sql.INGEST_PURCHASES_SQL,
 }
 
