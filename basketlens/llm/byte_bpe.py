@@ -3,16 +3,18 @@
 A text is split by a pattern, and each piece is looked up in two tiers. A minimal perfect hash of
 the vocabulary, evaluated for all new pieces of a batch at once, resolves pieces that are tokens. The
 others are merged on a linked list of their bytes, with a heap that yields the pair of lowest rank,
-so a piece of n bytes costs n log n at most. A worker remembers the pieces it has resolved, up to a
-fixed number. The rank file is read by the caller's process and broadcast: its size is that of the
+so a piece of n bytes costs n log n at most. A worker remembers the pieces it has resolved; of a fixed
+number it keeps those used most. The rank file is read by the caller's process and broadcast: its size is that of the
 vocabulary, whatever the corpus.
 """
 
 from __future__ import annotations
 
 import base64
+import gc
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from basketlens.llm.word_hashes import mix
 
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 1_000_000
 SLICE_CHARS = 1 << 20
 PLACE = (1 << 32) - 1
 NO_PAIR = 1 << 62
@@ -81,16 +83,26 @@ class Codec:
         keys = _byte_hashes(tokens)
         self.table = PerfectHash(keys)
         self.in_slot: list[bytes] = [b""] * len(tokens)
+        self.id_in_slot = [0] * len(tokens)
         for slot, token in zip(self.table.slots(keys).tolist(), tokens):
-            self.in_slot[slot] = token
-        self.token = [b""] * (max(self.rank.values()) + 1)
+            self.in_slot[slot], self.id_in_slot[slot] = token, self.rank[token]
+        by_rank = [b""] * (max(self.rank.values()) + 1)
         for token, rank in self.rank.items():
-            self.token[rank] = token
-        self.forget()
-
-    def forget(self) -> None:
+            by_rank[rank] = token
+        self.bytes = np.frombuffer(b"".join(by_rank), np.uint8)
+        self.bytes_at = np.concatenate([[0], np.cumsum([len(token) for token in by_rank])])
+        # Pieces met before, and where their ids lie in ``ids``; how often each was used.
         self.known: dict[str, int] = {}
-        self.ids, self.begin = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.ids, self.begin, self.used = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def keep_used(self) -> None:
+        """Forget the half of the known pieces that was used least."""
+        kept = np.sort(np.argsort(-self.used, kind="stable")[:REMEMBERED_PIECES // 2])
+        pieces, length = list(self.known), np.diff(self.begin)[kept]
+        self.known = {pieces[i]: k for k, i in enumerate(kept.tolist())}
+        begin = np.concatenate([[0], np.cumsum(length)])
+        self.ids = self.ids[np.arange(begin[-1]) + np.repeat(self.begin[kept] - begin[:-1], length)]
+        self.begin, self.used = begin, self.used[kept] // 2
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece: the adjacent pair of lowest rank, the leftmost first, is joined until none is left.
@@ -133,30 +145,37 @@ class Codec:
         """Resolve new pieces and remember them."""
         raw = [p.encode() for p in pieces]
         slots = self.table.slots(_byte_hashes(raw)).tolist()
-        found = [[self.rank[b]] if s >= 0 and self.in_slot[s] == b else self.merge(b) for s, b in zip(slots, raw)]
+        found = [[self.id_in_slot[s]] if s >= 0 and self.in_slot[s] == b else self.merge(b) for s, b in zip(slots, raw)]
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         length = np.fromiter(map(len, found), np.int64, len(found))
         self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(length)])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32, length.sum())])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, length.sum())])
+        self.used = np.append(self.used, np.zeros(len(pieces), np.int64))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(all ids, where each text's ids begin, and the end)."""
-        split = [self.split(t) for t in texts]
-        pieces = [p for one in split for p in one]
+        split = list(map(self.split, texts))
+        pieces = list(chain.from_iterable(split))
         at = list(map(self.known.get, pieces))
         if None in at:
             if len(self.known) > REMEMBERED_PIECES:
-                self.forget()
+                self.keep_used()
             self.learn(list(set(pieces).difference(self.known)))
             at = list(map(self.known.__getitem__, pieces))
         at = np.array(at, np.int64)
+        self.used += np.bincount(at, minlength=len(self.used))
         length = self.begin[at + 1] - self.begin[at]
         total = np.concatenate([[0], np.cumsum(length)])
         ids = self.ids[np.arange(total[-1]) + np.repeat(self.begin[at] - total[:-1], length)]
-        return ids, total[np.concatenate([[0], np.cumsum([len(one) for one in split], dtype=np.int64)])]
+        return ids, total[np.cumsum([0, *map(len, split)])]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token.__getitem__, ids))
+    def decode(self, ids: np.ndarray, at: np.ndarray) -> pa.Array:
+        """The bytes of texts, whose ids begin at the places ``at`` (and the end)."""
+        length = self.bytes_at[ids + 1] - self.bytes_at[ids]
+        total = np.concatenate([[0], np.cumsum(length)])
+        data = self.bytes[np.arange(total[-1]) + np.repeat(self.bytes_at[ids] - total[:-1], length)]
+        offsets = pa.py_buffer(total[at].astype(np.int64))
+        return pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, offsets, pa.py_buffer(data)]).cast(pa.binary())
 
 
 _codecs: dict[int, Codec] = {}
@@ -198,6 +217,13 @@ def encode(docs: DataFrame, rank_path: str, text_col: str = "text", tokens_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks.value)
+        gc.disable()  # the many small lists of pieces hold no cycles, and looking for some takes a tenth of the time
+        try:
+            yield from encoded(codec, batches)
+        finally:
+            gc.enable()
+
+    def encoded(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column(place).to_pylist()]
             first = 0
@@ -210,7 +236,7 @@ def encode(docs: DataFrame, rank_path: str, text_col: str = "text", tokens_col:
                 ids, at = codec.encode(texts[first:last])
                 added = [_id_lists(ids, at)]
                 if decoded_col:
-                    added.append(pa.array([codec.decode(ids[a:b].tolist()) for a, b in zip(at[:-1], at[1:])], pa.binary()))
+                    added.append(codec.decode(ids, at))
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], names=names)
                 first = last
 
@@ -231,7 +257,8 @@ def decode(docs: DataFrame, rank_path: str, tokens_col: str = "tokens", bytes_co
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
-                texts = pa.array([codec.decode(x or ()) for x in part.column(place).to_pylist()], pa.binary())
+                lists = [np.array(x or (), np.int64) for x in part.column(place).to_pylist()]
+                texts = codec.decode(np.concatenate(lists), np.cumsum([0, *map(len, lists)]))
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*batch.schema.names, bytes_col])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(bytes_col, T.BinaryType())]))
