@@ -20,16 +20,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Attributes are passed over once, without trying other ways to pair their quotes; the next tag ends them.
+_ATTRIBUTES = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+"""
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+    # comments, and elements whose content isn't text; a name must be whole, and the element closed later on
+    r"<!--.*?(?:-->|\Z)|<(?:script|style)(?=[\s/>])" + _ATTRIBUTES + r"(?<=/)>|<(script|style)(?=[\s>]).*?(?:</\1\s*>|\Z)"
+    r"|<(?:noscript|template|svg|iframe|textarea|select|title)(?=[\s/>])" + _ATTRIBUTES + r"(?<=/)>"
+    r"|<(noscript|template|svg|iframe|textarea|select|title)(?=[\s>]).*?</\2\s*>"
+    # other tags; one with an open quote ends at the next bracket
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)(" + _ATTRIBUTES + r"|[^<>]*+)>|<[!?][^>]*+>", re.DOTALL | re.IGNORECASE)
+_NAMED = re.compile(r"""\b(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_ID = re.compile(r"""\bid\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 # Elements that end a line of text.
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td
     tfoot th thead tr ul""".split())
 _FURNITURE = frozenset("nav footer aside form button dialog menu".split())
-# Words in a class, id or role that mark furniture.
+# Text of their own, which no name hides.
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figure figcaption".split())
+# A form with so many paragraphs is the page itself, as some sites wrap whole pages.
+_FORM_PARAGRAPHS = 3
+# Words in a class or role that mark furniture, or one that is a whole id.
 _MARKS = frozenset("""ad ads advert advertisement advertisements adverts banner breadcrumb breadcrumbs comment comments
     consent contentinfo cookie cookies disqus footer gdpr masthead menu nav navbar navigation newsletter notice notices
     popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar
@@ -39,9 +50,11 @@ _STATE = re.compile(r"(?<![\w-])(?:(?:has|with|no|without)-[\w-]+|[\w-]+-(?:open
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-def _is_marked(attributes: str) -> bool:
-    if "=" not in attributes:
+def _is_marked(name: str, attributes: str) -> bool:
+    if "=" not in attributes or name in _PROSE:
         return False
+    if (own := _ID.search(attributes)) and own[1].lower() in _MARKS:
+        return True
     words = _STATE.sub("", " ".join("".join(m) for m in _NAMED.findall(attributes)).lower())
     return not _MARKS.isdisjoint(re.split(r"[^a-z]+", words))
 
@@ -50,7 +63,8 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
     """The visible lines of a page that markup doesn't show to be furniture, and whether an article holds each.
 
     A class, id or role marks no furniture on an article or main element, nor on what holds one, but for
-    those within an article, which are comments and the like.
+    those within an article, which are comments and the like. A form is read if it holds an article, a
+    main heading or several paragraphs.
     """
     out: list[tuple[str, bool]] = []
     text: list[str] = []
@@ -62,21 +76,25 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
             out.append((line, body > 0))
         text.clear()
 
-    at = html.lower().find("<body")
-    at = max(at, 0)
-    tags, place = list(_TAG.finditer(html, at)), 0
+    at, tags, place, paragraphs = 0, list(_TAG.finditer(html)), 0, 0
     while place < len(tags):
         tag, place = tags[place], place + 1
         if not hidden:
             text.append(html[at:tag.start()])
-        at, name = tag.end(), (tag[3] or "").lower()
-        if not name or name in _EMPTY:
+        at, name = tag.end(), (tag[4] or "").lower()
+        closing, empty = tag[3] == "/", name in _EMPTY or (tag[5] or "").endswith("/")
+        if name == "body" and not closing:  # what came before is no text
+            out.clear(), text.clear()
+            body, articles, hidden, marked = 0, 0, "", -1
+            continue
+        if not name or empty:
             if name in ("br", "hr"):
                 text.append(" ")
             continue
-        closing = tag[2] == "/"
         if hidden:
-            if marked >= 0 and name in ("article", "main") and not closing:  # no furniture: read it after all
+            paragraphs += name == "p" and not closing
+            held = name in ("article", "main") or hidden == "form" and (name == "h1" or paragraphs >= _FORM_PARAGRAPHS)
+            if marked >= 0 and held and not closing:  # no furniture: read it after all
                 at, place, hidden, marked = tags[marked].end(), marked + 1, "", -1
                 continue
             if name == hidden:
@@ -93,8 +111,8 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
             articles -= name == "article" and articles > 0
         elif name in _FURNITURE or name == "header" and not body:
             end_line()
-            hidden, depth, marked = name, 1, -1
-        elif name not in ("html", "body") and (articles or name not in ("article", "main")) and _is_marked(tag[4]):
+            hidden, depth, marked, paragraphs = name, 1, place - 1 if name == "form" and not articles else -1, 0
+        elif name != "html" and (articles or name not in ("article", "main")) and _is_marked(name, tag[5]):
             end_line()
             hidden, depth, marked = name, 1, -1 if articles else place - 1
         else:

@@ -105,6 +105,30 @@ def test_names_do_not_hide_articles_and_what_holds_them():
         assert page_text.main_text(f"<body>{page}<div class='sidebar'>Side</div>", []).split() == ["Text", "More"][:1 + ("More" in page)]
 
 
+def test_common_markup_loses_no_text():
+    cases = {
+        '<article>One <svg class="i"/>two<svg-icon></svg-icon> three <svg><text>x</text></svg>four</article>': "One two three four",
+        '<form id="aspnetForm"><nav>Menu</nav><article><p>Text</p></article></form>': "Text",
+        '<form id="aspnetForm"><p>One<p>Two<p>Three</form>': "One\n\nTwo\n\nThree",
+        '<form><p>Your mail</p><input></form><p>Text': "Text",
+        '<h2 id="navigation-systems">Heading</h2><p id="social-history">Text</p><div id="comments">Nice</div>': "Heading\n\nText",
+        '<p title="a > b" data-x=\'<p>"\'>Text</p><nav/><p>more': "Text\n\nmore",
+        '<p>One</p><p class="x>Two</p>': "One\n\nTwo",
+    }
+    for page, text in cases.items():
+        for head in ("", "<title>" + "İ" * 9 + "</title>", "<script>document.write(\"<body>no\")</script>", "<script src='x'/>"):
+            assert page_text.main_text(f"<html><head>{head}</head><body class='x'>{page}</body></html>", []) == text, (head, page)
+
+
+def test_malformed_tags_take_linear_time():
+    import time
+
+    began = time.process_time()
+    for page in ('<a href="x>' * 40_001, "<a title='x" * 40_001, "<p class=\"" * 40_001, "<" * 100_000):
+        page_text.main_text(page, [])
+    assert time.process_time() - began < 20
+
+
 def test_main_text_by_structure_and_by_neighbours(spark):
     article = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><header>Site</header><nav><ul><li>Home</li></ul></nav>"
                "<div class='cookie-notice'>We use <b>cookies</b></div><article><h1>Title &amp; more</h1><p>First  <i>line</i>\n of text.<br>Next"
