@@ -7,14 +7,15 @@ of a run are decoded by the Viterbi algorithm. A run may be a key if it holds a
 or more and mixes upper and lower case inside or follows an equals sign, a colon or a quote. Other runs
 are words, outside by definition, and what separates two runs is outside too, so decoding run by run gives the best tags of the whole text.
 
-The field is trained here, on what the patterns find in a bounded sample of the corpus.
+The field is trained here: on labelled lines with keys of many names and shapes and with look-alikes that are no
+secrets, and on what the patterns find in bounded stretches of a sample of the corpus.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.llm import chain_field
+from basketlens.llm.secret_examples import labelled_lines
+
 # Sampled documents, of those that mention a keyword and of all, on which the field is trained.
 SAMPLE_DOCUMENTS = 2_000
+# Characters of each sampled document that the training sees; scans always see whole texts.
+SAMPLE_CHARACTERS = 2_000
 KINDS = ("assign", "access", "hex", "tagged")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
@@ -35,13 +41,13 @@ _RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z+/_.=-]*+[0-9][A-Za-z0-9+/_.=-]
 # Runs without a digit: with upper and lower case mixed or a value assigned inside, and those that are a value.
 _MIXED = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]{6})[A-Za-z+/_.=-]*?(?:[a-z][A-Z]|[A-Z]{2}[a-z]|=[A-Za-z])[A-Za-z+/_.=-]*+(?![0-9])")
 _VALUE = re.compile(r"""(?:[:=]\s*+["']?|["'])(?<![A-Za-z0-9+/_.-])([A-Za-z+/_.=-]{6,}+)(?![0-9])""")
+_ASSIGNED = re.compile(r"[^=]+(?:=+(?![A-Za-z0-9])[^=]*)*")  # name=value counts as two runs
 _PIECE = re.compile(r"[A-Za-z0-9]+")
+_TURN = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
 _WORD = re.compile(r"\w+")
 
 _ROOM = 1 << 14
 _OUT, _BEGIN, _INSIDE = range(3)
-_NEVER = -1e9
-_STEPS = 200
 _TRAINED_PIECES = 32  # of a run, in training only
 
 _SPANS = T.ArrayType(T.StructType([
@@ -68,15 +74,19 @@ def _file_features(text: str, runs: int) -> tuple[str, str]:
 
 def _features(text: str, start: int, end: int, run: tuple[int, int], file: tuple[str, str]) -> list[int]:
     piece = text[start:end]
-    before = _WORD.findall(text, max(0, run[0] - 40), run[0])[-2:]
+    left = text[max(0, run[0] - 40):run[0]]
+    before = [w.lower() for w in _WORD.findall(left)[-2:]]
+    name = before[-1].rsplit("_", 1) if before else [""]
     after = _WORD.findall(text, run[1], run[1] + 20)[:1]
-    digits = sum(c.isdigit() for c in piece)
+    digits, size = sum(c.isdigit() for c in piece), run[1] - run[0]
+    turns = len(_TURN.findall(piece))
     names = (
-        f"length{min(len(piece), 40) // 4}", f"run{min(run[1] - run[0], 64) // 8}",
+        f"length{min(len(piece), 40) // 4}", f"run{min(size, 64) // 8}",
         f"case{piece.upper() != piece}{piece.lower() != piece}{digits > 0}", f"digits{10 * digits // len(piece)}",
         f"hex{not piece.strip('0123456789abcdef')}{len(piece) > 15}", f"kinds{min(len(set(piece)), 16)}",
         f"left{text[start - 1:start]}", f"right{text[end:end + 1]}",
-        f"word{before[-1].lower() if before else ''}", f"word2{before[0].lower() if len(before) > 1 else ''}",
+        f"turns{min(turns, 9)}", f"rate{10 * turns // len(piece)}{len(piece) > 9}", f"sign{left.rstrip(chr(34) + chr(39) + ' ')[-1:]}{min(size, 12) // 6}",
+        f"word{before[-1] if before else ''}", f"word2{before[0] if len(before) > 1 else ''}", f"name{name[-1]}{min(size, 12) // 6}",
         f"next{after[0].lower() if after else ''}", *file,
     )
     return [zlib.crc32(name.encode()) % _ROOM for name in names]
@@ -87,57 +97,34 @@ def _pieces(text: str) -> tuple[list[tuple[int, int]], list[int], list[list[int]
     runs = [m.span() for m in _RUN.finditer(text)] + [m.span() for m in _MIXED.finditer(text)]
     taken = {end for _, end in runs}
     runs = sorted(runs + [m.span(1) for m in _VALUE.finditer(text) if m.end() not in taken])
+    runs = [part.span() for run in runs for part in _ASSIGNED.finditer(text, *run)]
     file = _file_features(text, len(runs)) if runs else ("", "")
     spans, counts, features = [], [], []
     for run in runs:
         own = [m.span() for m in _PIECE.finditer(text, *run)]
+        if not own:
+            continue
         spans += own
         counts.append(len(own))
         features += [_features(text, *span, run, file) for span in own]
     return spans, counts, features
 
 
-def _columns(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each place in a run: the runs that reach it, and the piece each has there."""
-    begin, order, place = np.cumsum(counts) - counts, np.argsort(-counts, kind="stable"), 0
-    falling = -counts[order]
-    while (n := int(np.searchsorted(falling, -place, "left"))) > 0:
-        yield order[:n], begin[order[:n]] + place
-        place += 1
-
-
 @dataclass(frozen=True)
 class Tagger:
-    """Weights of features and of steps between tags; tags are outside, begin and inside."""
-
-    weights: np.ndarray
-    steps: np.ndarray
-
-    def tags(self, counts: list[int], features: list[list[int]]) -> np.ndarray:
-        """The best tags of all pieces, by the Viterbi algorithm in every run."""
-        out = np.zeros(len(features), np.int8)
-        if not features:
-            return out
-        worth = self.weights[np.array(features)].sum(1)
-        best, back, path = np.full((len(counts), 3), _NEVER), np.zeros((len(features), 3), np.int8), []
-        best[:, _OUT] = 0
-        for runs, pieces in _columns(np.array(counts)):
-            ways = best[runs][:, :, None] + self.steps
-            back[pieces] = ways.argmax(1)
-            best[runs] = ways.max(1) + worth[pieces]
-            path.append((runs, pieces))
-        tag = best.argmax(1)
-        for runs, pieces in reversed(path):
-            out[pieces] = tag[runs]
-            tag[runs] = back[pieces, tag[runs]]
-        return out
+    """The trained field; its tags are outside, begin and inside."""
+
+    field: chain_field.Field
+
+    def _tags(self, counts: list[int], features: list[list[int]]) -> list[int]:
+        return chain_field.decode(self.field, np.array(counts), np.array(features)).tolist() if features else []
 
     def spans(self, text: str) -> list[Span]:
         """All secrets of a text: those of the patterns, and tagged ones that these don't cover."""
         found = pattern_spans(text)
         pieces, counts, features = _pieces(text)
         tagged: list[list[int]] = []
-        for (start, end), tag in zip(pieces, self.tags(counts, features).tolist()):
+        for (start, end), tag in zip(pieces, self._tags(counts, features)):
             if tag == _BEGIN:
                 tagged.append([start, end])
             elif tag == _INSIDE:
@@ -146,11 +133,14 @@ class Tagger:
         return sorted(found + new, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def train(texts: list[str]) -> Tagger:
-    """A tagger that maximises the likelihood of the patterns' findings in ``texts``."""
+def train(texts: Iterable[str], labelled: Iterable[tuple[str, list[tuple[int, int]]]] = ()) -> Tagger:
+    """A tagger that maximises the likelihood of the patterns' findings in ``texts``, and of the ``labelled`` secrets.
+
+    ``labelled`` holds texts with the places of all their secrets. Without any text, the tagger finds nothing.
+    """
     counts, features, truth = [], [], []
-    for text in texts:
-        values = [(s[3], s[1]) for s in pattern_spans(text)]
+    known = [(text, [(s[3], s[1]) for s in pattern_spans(text)]) for text in texts]
+    for text, values in [*known, *labelled]:
         pieces, own, feats = _pieces(text)
         place = 0
         for n in own:
@@ -162,56 +152,24 @@ def train(texts: list[str]) -> Tagger:
                 last = value
             counts.append(min(n, _TRAINED_PIECES))
             place += n
-    steps = np.zeros((3, 3))
-    steps[_OUT, _INSIDE] = _NEVER
-    weights = np.zeros((_ROOM, 3))
-    if not features:
-        weights[:, _OUT] = 1.0
-        return Tagger(weights, steps)
-    ids, tags, columns = np.array(features), np.array(truth), list(_columns(np.array(counts)))
-    power_w, power_s = np.full_like(weights, 1e-8), np.full_like(steps, 1e-8)
-    right = np.eye(3)[tags]
-    for _ in range(_STEPS):
-        worth = weights[ids].sum(1)
-        ahead = np.full((len(counts), 3), _NEVER)
-        ahead[:, _OUT] = 0
-        reach = []
-        for runs, pieces in columns:
-            reach.append(ahead[runs])
-            ahead[runs] = np.logaddexp.reduce(ahead[runs][:, :, None] + steps, axis=1) + worth[pieces]
-        total, behind = np.logaddexp.reduce(ahead, axis=1), np.zeros((len(counts), 3))
-        slope, step_slope, before = np.zeros_like(worth), np.zeros((3, 3)), np.zeros(len(counts), int)
-        for (runs, pieces), came in zip(reversed(columns), reversed(reach)):
-            joint = np.exp(came[:, :, None] + steps + (worth[pieces] + behind[runs])[:, None, :] - total[runs][:, None, None])
-            slope[pieces] = right[pieces] - joint.sum(1)
-            step_slope -= joint.sum(0)
-            behind[runs] = np.logaddexp.reduce(steps + (worth[pieces] + behind[runs])[:, None, :], axis=2)
-        for runs, pieces in columns:
-            np.add.at(step_slope, (before[runs], tags[pieces]), 1)
-            before[runs] = tags[pieces]
-        grown = np.zeros_like(weights)
-        np.add.at(grown, ids, slope[:, None, :])
-        grown -= 0.05 * weights
-        step_slope = np.where(steps > _NEVER, step_slope - 0.05 * np.maximum(steps, -1e3), 0)
-        power_w += grown**2
-        power_s += step_slope**2
-        weights += 0.3 * grown / np.sqrt(power_w)
-        steps = steps + 0.3 * step_slope / np.sqrt(power_s)
-    return Tagger(weights, steps)
+    return Tagger(chain_field.fit(np.array(counts, int), np.array(features), np.array(truth, int), 1, _ROOM))
 
 
 def fit(docs: DataFrame, text_col: str = "text", documents: int = SAMPLE_DOCUMENTS) -> Tagger:
-    """A tagger trained on about ``documents`` texts that mention a keyword and as many of all texts.
+    """A tagger trained on the labelled lines, about ``documents`` texts that mention a keyword and as many of all texts.
 
-    Rows are drawn independently, so the numbers hold on average, and only the drawn texts reach the driver.
+    Rows are drawn independently, so the numbers hold on average. Of each drawn text SAMPLE_CHARACTERS reach the
+    driver, from shortly before its first keyword or from a random place.
     """
     low = F.lower(text_col)
-    hinted = low.contains("akia")
-    for word in _KEYWORDS:
-        hinted = hinted | low.contains(word)
+    places = [F.locate(word, low) for word in (*_KEYWORDS, "akia")]
+    first = F.array_min(F.filter(F.array(*places), lambda at: at > 0))
+    hinted = F.coalesce(first > 0, F.lit(False))
     known, total = docs.select(F.count_if(hinted), F.count(text_col)).first()
     drawn = (F.rand(1) < documents / max(total, 1)) | (F.rand(2) < documents / max(known, 1)) & hinted
-    return train([r[0] for r in docs.filter(drawn).select(text_col).collect() if r[0] is not None])
+    start = F.coalesce(first - SAMPLE_CHARACTERS // 4, F.rand(3) * (F.length(text_col) - SAMPLE_CHARACTERS)).cast("int")
+    part = F.substring(F.col(text_col), F.greatest(start, F.lit(1)), F.lit(SAMPLE_CHARACTERS))
+    return train([r[0] for r in docs.filter(drawn & F.col(text_col).isNotNull()).select(part).collect()], labelled_lines())
 
 
 def find(docs: DataFrame, tagger: Tagger, text_col: str = "text", secrets_col: str = "secrets",
@@ -222,7 +180,7 @@ def find(docs: DataFrame, tagger: Tagger, text_col: str = "text", secrets_col: s
     each replaced by ``mark``, is added too (it may replace the text column itself). A null text has no
     secrets and stays null. Existing columns of these names are replaced; rows are neither dropped nor joined.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tagger.weights, tagger.steps))
+    shared = docs.sparkSession.sparkContext.broadcast(tagger.field)
     place = docs.columns.index(text_col)
     kept = [i for i, name in enumerate(docs.columns) if name not in (secrets_col, clean_col)]
     schema = T.StructType([docs.schema.fields[i] for i in kept] + [T.StructField(secrets_col, _SPANS)])
@@ -240,7 +198,7 @@ def find(docs: DataFrame, tagger: Tagger, text_col: str = "text", secrets_col: s
         return "".join([*parts, text[at:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Tagger(*shared.value)
+        own = Tagger(shared.value)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)

@@ -1,6 +1,8 @@
 """Operators on documents against plain versions, on small odd tables."""
 
 import hashlib
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -8,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from texts import DOCS, documents, odd_texts, prose, words
 
-from basketlens.llm import (byte_bpe, quality_classifier, queries, repeated_passages, rule_ledger, secret_scan,
+from basketlens.llm import (byte_bpe, quality_classifier, queries, repeated_passages, rule_ledger, secret_examples, secret_scan,
                             shingle_join, source_mixing)
 
 
@@ -150,8 +152,6 @@ def test_secrets_are_found_and_masked(spark):
 
 def test_tagger_learns_from_the_patterns():
     # tokens made up for the test
-    import random
-
     rng = random.Random(3)
     value = lambda: "".join(rng.choices("0123456789abcdef", k=32))
     texts = [f"{prose(i, 9)} token = \"{value()}\" {prose(i + 500, 9)} +1 555 {i:04d} at 10.0.0.{i}" for i in range(150)]
@@ -164,7 +164,6 @@ def test_tagger_learns_from_the_patterns():
 
 def test_tagger_finds_secrets_without_a_digit():
     # tokens and passwords made up for the test
-    import random
     import string
 
     rng = random.Random(4)
@@ -176,6 +175,39 @@ def test_tagger_finds_secrets_without_a_digit():
     assert tagger.spans("note: abcdefg \"fedcba\" bcdefgh") == []
 
 
+def test_secrets_outside_of_the_patterns_are_found():
+    # keys and passwords made up for the test
+    tagger = secret_scan.train([], secret_examples.labelled_lines(names=secret_examples.NAMES[::2]))
+    for text, secret in [('client_key = "kJ8sd9fLq2ZxW0pQ7vRt"', "kJ8sd9fLq2ZxW0pQ7vRt"), ("pwd: hunter2secure99 é", "hunter2secure99"),
+                         ("é push with ghp_a8Kd02mNxPq93LsTzVb71RyUcWe65HgJfQi4 now", "ghp_a8Kd02mNxPq93LsTzVb71RyUcWe65HgJfQi4"),
+                         ("CLOUD_SECRET_ACCESS_KEY=wJbrXVtnGFNI/K8MDFNG/bQxSfjCYZ3kq x", "wJbrXVtnGFNI/K8MDFNG/bQxSfjCYZ3kq")]:
+        assert [(text[a:b], kind) for a, b, kind, _ in tagger.spans(text)] == [(secret, "tagged")]
+    for text in ("commit 4f2a91c fixed it", "order 2021-88812 was sent", "https://shop.example/item/8812/blue-shoes-44.html", "TOKEN=abc", "w" * 50_000):
+        assert tagger.spans(text) == []
+    right = wrong = missed = 0
+    for text, secrets in secret_examples.labelled_lines(per_pattern=20, seed=5, names=secret_examples.NAMES[1::2]):
+        found = [s[3:] + s[1:2] for s in tagger.spans(text)]
+        hit = sum(any(a < end and start < b for a, b in found) for start, end in secrets)
+        right, missed = right + hit, missed + len(secrets) - hit
+        wrong += sum(not any(a < end and start < b for start, end in secrets) for a, b in found)
+    assert right >= 0.85 * (right + missed) and wrong <= 0.03 * right
+
+
+def test_pattern_spans_equal_a_plain_search():
+    # credentials made up for the test
+    parts = ["token", "API-key", "api_key", "APIKEY", "passwd", '"', "'", " ", "  ", ":", "=", "abc", "abcdef", "x1/+y.=-", "é", "AKIA", "AKIA" + "Z9" * 9,
+             "0f" * 11, "0f" * 12, "0F" * 12, "\n", "secretsecret", "\u212a"]
+    rng = random.Random(8)
+    for _ in range(4000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 14)))
+        want = [(m.start(), m.end(), "assign") for m in re.finditer(
+            r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""",
+            text) if len(m[2]) >= 6]
+        want += [(m.start(), m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        want += [(m.start(), m.end(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        assert [s[:3] for s in secret_scan.pattern_spans(text)] == sorted(want, key=lambda s: (s[0], secret_scan.KINDS.index(s[2])))
+
+
 def test_tokens_equal_the_reference_encoder(spark):
     ranks = queries.multilingual_ranks()
     rows = [*odd_texts(), (30, "it's WE'LL <|endoftext|>  \n\n x\t"), (31, " " * 3000), (32, "a" * 3000), (33, "\x00\x1c²½Ⅷ")]
