@@ -17,7 +17,7 @@ from basketlens.llm import (byte_bpe, near_vectors, page_text, periodic_runs, pe
 from basketlens.session import new_run_id, work_path
 from basketlens.sources.tables import read_table
 
-# Token shares of the training mix, in proportion. Source src0 is a bulk crawl that would dominate it.
+# Token shares of the training mix, in proportion. Source src0 has a fifth of it, whatever it holds of the corpus.
 # Texts of an unknown or further language have a small share, which falls to the others where there are none.
 MIX = {
     "source": {"src0": 0.2, source_mixing.OTHER: 0.8},
@@ -25,6 +25,8 @@ MIX = {
     "topic": {"note": 0.05, "article": 0.5, "long read": 0.45},
 }
 MIX_KEEP = 0.7
+# Scarce documents are repeated up to so often; further passes over the same text teach a model little.
+MIX_COPIES = 4
 # The pages table holds one crawl and no times of its own.
 CRAWLED_AT = "2024-01-01T00:00:00Z"
 
@@ -56,10 +58,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Sampling probability and draw of every document for the training mix."""
+    """Sampling probability, draw and copies of every document for the training mix, and what its targets lack."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "lang", word_count().alias("n_words"))
     docs = docs.withColumn("topic", text_form(F.col("n_words")))
-    return source_mixing.mix(docs, MIX, F.col("n_words"), MIX_KEEP)
+    return source_mixing.mix(docs, MIX, F.col("n_words"), MIX_KEEP, most_copies=MIX_COPIES)
 
 
 def _joined(spans: Column) -> Column:

@@ -1,8 +1,10 @@
 """Sample documents so that their tokens meet target shares by source, language and topic.
 
 Iterative proportional fitting: token weights of the cells (source, language, topic) are scaled to
-each set of shares in turn until all hold. The weights become sampling probabilities, calibrated so
-that the expected tokens are the share of the corpus asked for, and every row is drawn by them.
+each set of shares in turn until all hold. No cell can give more than its documents hold, times the
+copies allowed of each; a cell that reaches this bound stays there, and the cells beside it make up for it.
+The weights become the expected number of copies of a document, and every row is drawn by it. Targets that
+the corpus can't supply are told with each row.
 
 Values without a share of their own count under ``OTHER``. The number of cells therefore follows from
 the targets alone and never from the data, so the cell totals can be fitted on the driver.
@@ -20,50 +22,72 @@ OTHER = "other"
 Targets = Mapping[str, Mapping[str, float]]
 
 
-def rake(tokens: np.ndarray, shares: list[np.ndarray], tolerance: float = 1e-9) -> np.ndarray:
-    """``tokens`` scaled so that its totals along each axis are in proportion to ``shares``.
+SWEEPS = 2_000
+
+
+def fill(weights: np.ndarray, bounds: np.ndarray, total: float) -> float:
+    """The factor at which ``weights``, none above its bound, add up to ``total``; the least that reaches all bounds if none does."""
+    held = weights > 0
+    if not held.any():
+        return 0.0
+    reach = bounds[held] / weights[held]
+    order = np.argsort(reach)
+    reach, weights, bounds = reach[order], weights[held][order], bounds[held][order]
+    full, rest = np.cumsum(bounds) - bounds, np.cumsum(weights[::-1])[::-1]
+    factor = (total - full) / rest  # with the cells before each one at their bounds
+    fits = np.flatnonzero(factor <= reach)
+    return max(0.0, float(factor[fits[0]])) if len(fits) else float(reach[-1])
+
+
+def rake(tokens: np.ndarray, shares: list[np.ndarray], total: float, most: float = 1, tolerance: float = 1e-9) -> np.ndarray:
+    """``tokens`` scaled so that its totals along each axis are these ``shares`` of ``total``, no cell by more than ``most``.
 
     Shares of values that hold no tokens go to the others. Where no weights can meet all shares
-    together, the result is where the scaling comes to rest.
+    together, the result is where the scaling comes to rest, or stands after SWEEPS sweeps.
     """
-    total, fitted = tokens.sum(), tokens.astype(float)
-    if not total:
-        return fitted
-    moved = np.inf
-    while moved > tolerance:
+    if not tokens.sum():
+        return tokens.astype(float)
+    bounds = most * tokens.astype(float)
+    factors = [np.ones(n) for n in tokens.shape]
+
+    def free(skip: int | None) -> np.ndarray:
+        """The tokens times the factors of all axes but one."""
+        out = tokens.astype(float)
+        for axis, factor in enumerate(factors):
+            if axis != skip:
+                out = out * factor.reshape([-1 if i == axis else 1 for i in range(tokens.ndim)])
+        return out
+
+    fitted = bounds
+    for _ in range(SWEEPS):
         before = fitted
         for axis, share in enumerate(shares):
-            rest = tuple(i for i in range(tokens.ndim) if i != axis)
-            have = fitted.sum(rest)
-            want = np.where(have > 0, share, 0.0)
+            weights, room = (np.moveaxis(x, axis, 0).reshape(len(share), -1) for x in (free(axis), bounds))
+            want = np.where(room.sum(1) > 0, share, 0.0)
             if want.sum() > 0:
-                scale = np.divide(want / want.sum() * total, have, out=np.zeros_like(have), where=have > 0)
-                fitted = fitted * np.expand_dims(scale, rest)
-        moved = np.abs(fitted - before).max() / total
+                factors[axis] = np.array([fill(*row) for row in zip(weights, room, want / want.sum() * total)])
+        fitted = np.minimum(free(None), bounds)
+        if np.abs(fitted - before).max() <= tolerance * total:
+            break
     return fitted
 
 
-def probabilities(tokens: np.ndarray, fitted: np.ndarray, keep: float) -> np.ndarray:
-    """Chance of each cell's documents, one at most, so that ``keep`` of all tokens are expected.
-
-    Cells that reach one leave their surplus to the others. When fewer tokens have a positive
-    weight than are asked for, those are all kept.
-    """
-    weight = np.divide(fitted, tokens, out=np.zeros_like(fitted), where=tokens > 0)
-    want, full = keep * tokens.sum(), np.zeros(tokens.shape, bool)
-    while True:
-        open_ = ~full & (weight > 0)
-        mass = (weight * tokens)[open_].sum()
-        scale = max(0.0, want - tokens[full].sum()) / mass if mass > 0 else 0.0
-        over = open_ & (weight * scale >= 1)
-        if not over.any():
-            return np.where(full, 1.0, weight * scale)
-        full |= over
+def shortfalls(fitted: np.ndarray, shares: list[np.ndarray]) -> list[np.ndarray]:
+    """By axis, how far the share of each value in ``fitted`` stays below its target."""
+    all_, found = max(fitted.sum(), 1e-300), []
+    for axis, share in enumerate(shares):
+        have = fitted.sum(tuple(i for i in range(fitted.ndim) if i != axis)) / all_
+        found.append(np.maximum(share / max(share.sum(), 1e-300) - have, 0.0))
+    return found
 
 
 def mix(docs: DataFrame, targets: Targets, tokens: Column, keep: float, seed: int = 0,
-        id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with ``probability`` (double) and ``sampled`` (boolean).
+        id_col: str = "doc_id", most_copies: int = 1) -> DataFrame:
+    """``docs`` with ``probability`` (double), ``sampled`` (boolean), ``copies`` (long) and ``shortfall`` (map of doubles).
+
+    The mix is to hold ``keep`` times the tokens of ``docs``. ``probability`` is the chance of a document to be
+    in it, and ``copies`` how often it is, up to ``most_copies``. ``shortfall`` gives for each column of
+    ``targets`` how far the expected share of the row's own value stays below its target: 0 where it is met.
 
     ``targets`` maps each column to the token shares of its values; ``OTHER`` stands for null and all
     values not named. A draw depends on the row's id, its number of tokens and ``seed`` only, so a run
@@ -82,10 +106,17 @@ def mix(docs: DataFrame, targets: Targets, tokens: Column, keep: float, seed: in
     for row in rows.groupBy(*names).agg(F.sum(weight).alias("n")).collect():
         total[tuple(row[n] for n in names)] = row.n
     shares = [np.array([targets[c].get(v, 0.0) for v in [OTHER, *own[:-1]]]) for c, own in values.items()]
-    chance = probabilities(total, rake(total, shares), keep)
+    fitted = rake(total, shares, keep * total.sum(), most_copies)
+    chance = np.divide(fitted, total, out=np.zeros_like(total), where=total > 0)
     place = F.lit(0)
     for name, size in zip(names, total.shape):
         place = place * size + F.col(name)
     draw = F.pmod(F.xxhash64(F.lit(seed), id_col, weight), F.lit(1 << 53)) / float(1 << 53)
-    return (rows.withColumn("probability", F.element_at(F.array(*(F.lit(float(p)) for p in chance.ravel())), place + 1))
-            .withColumn("sampled", draw < F.col("probability")).drop(weight, *names))
+    listed = lambda numbers, at: F.element_at(F.array(*(F.lit(float(x)) for x in numbers)), at + 1)
+    expected = f"{free}expected"
+    short = [x for c, name, own in zip(values, names, shortfalls(fitted, shares)) for x in (F.lit(c), listed(np.round(own, 6), F.col(name)))]
+    return (rows.withColumn(expected, listed(chance.ravel(), place))
+            .withColumn("probability", F.least(expected, F.lit(1.0)))
+            .withColumn("copies", (F.floor(expected) + (draw < F.col(expected) - F.floor(expected)).cast("bigint")))
+            .withColumn("sampled", F.col("copies") > 0)
+            .withColumn("shortfall", F.create_map(*short)).drop(weight, expected, *names))

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -132,6 +133,32 @@ def test_raking_meets_the_shares(spark):
     assert abs(kept.filter("source = 'big'").count() / kept.count() - 0.2) < 0.03
 
 
+def test_scarce_documents_are_repeated_and_shortfalls_told(spark):
+    docs = spark.range(10_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 20 == 0, "rare").when(F.col("id") % 1000 == 1, "rarest").otherwise("big").alias("source"),
+        F.when(F.col("id") % 3 == 0, "en").alias("lang"))
+    targets = {"source": {"rare": 0.2, "rarest": 0.1, "big": 0.7}, "lang": {"en": 0.5, source_mixing.OTHER: 0.5}}
+    mixed = source_mixing.mix(docs, targets, F.lit(7), 0.5, most_copies=4).cache()
+    assert mixed.filter("copies > 4 or copies < 0 or sampled != (copies > 0)").count() == 0
+    total = mixed.agg(F.sum("copies")).first()[0]
+    share = {r.source: (r.n / total, r.short) for r in mixed.groupBy("source").agg(F.sum("copies").alias("n"), F.max(F.col("shortfall")["source"]).alias("short")).collect()}
+    assert share["rarest"][1] > 0.09 and mixed.filter("source = 'rarest' and copies < 4").count() == 0
+    assert abs(share["rare"][0] - 0.2) < 0.04 and share["rare"][1] == 0 == share["big"][1]
+    assert abs(mixed.filter("lang = 'en'").agg(F.sum("copies")).first()[0] / total - 0.5) < 0.04
+
+
+def test_bounded_raking_meets_all_shares_that_can_be_met():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        tokens = rng.integers(1, 1000, (3, 4, 2)).astype(float)
+        inside = tokens * rng.uniform(0.05, 0.95, tokens.shape)  # a mix within the bounds, so its shares can be met
+        shares = [inside.sum(tuple(i for i in range(3) if i != axis)) / inside.sum() for axis in range(3)]
+        fitted = source_mixing.rake(tokens, shares, inside.sum())
+        assert (fitted <= tokens * (1 + 1e-9)).all()
+        for axis, share in enumerate(shares):
+            assert np.allclose(fitted.sum(tuple(i for i in range(3) if i != axis)) / inside.sum(), share, atol=1e-4)
+
+
 def test_texts_of_any_language_can_be_sampled(spark, odd):
     unnamed = queries.document_mix(spark, odd).filter("n_words > 0 and (lang is null or lang not in ('en', 'de', 'fr', 'es'))")
     assert unnamed.count() > 0 and unnamed.filter("probability = 0").count() == 0
