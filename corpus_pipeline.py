@@ -52,7 +52,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents drawn for the training mix."""
+    """Documents drawn for the training mix, each once at most. Documents without words have their form's chance."""
     words = queries.word_count()
     mixed = source_mixing.mix(docs.withColumn("topic", queries.text_form(words)), queries.MIX, words, queries.MIX_KEEP)
     return mixed.filter("sampled").select(*COLUMNS)
