@@ -99,6 +99,34 @@ def shared_spans(held: np.ndarray, width: int, percent: int) -> list[tuple[int,
             for part in np.split(dense, cut)]
 
 
+def stretches(place: np.ndarray, width: int, percent: int) -> list[tuple[int, np.ndarray]]:
+    """(offset, held): the shingles that one stretch of an earlier text holds, for each stretch with enough for a passage.
+
+    ``place`` says where each shingle stands in the earlier text: -1 if nowhere, -2 if at several places. Two
+    neighbours belong to one stretch if they lie as far apart in both texts, give or take half a ``width``.
+    Fewer than SHINGLE shingles of another place count as not held, so they don't tear a stretch apart.
+    """
+    fixed = np.flatnonzero(place >= 0)
+    cuts = lambda: np.flatnonzero(np.abs(np.diff(place[fixed] - fixed)) > width // 2) + 1
+    if not len(cut := cuts()):
+        return [(0, place != -1)]
+    size = np.diff(np.concatenate([[0], cut, [len(fixed)]]))
+    few = np.repeat(size < SHINGLE, size)
+    place = place.copy()
+    place[fixed[few]] = -1
+    fixed = fixed[~few]
+    if not len(cut := cuts()):
+        return [(0, place != -1)]
+    found = []
+    # A stretch goes on through shingles of several places, up to the next one of another stretch.
+    for begin, end in zip(np.append(0, fixed[cut - 1] + 1), np.append(fixed[cut], len(place))):
+        held = place[begin:end] != -1
+        if 100 * np.count_nonzero(held) >= percent * width:
+            low, high = max(0, begin - width), min(len(place), end + width)
+            found.append((int(low), np.concatenate([np.zeros(begin - low, bool), held, np.zeros(high - end, bool)])))
+    return found
+
+
 def match_group(ids: list[int], parts: list[np.ndarray], opens: list[np.ndarray], width: int, percent: int) -> list[tuple[int, int]]:
     """(id, earlier): the documents whose parts explain the open windows of later ones.
 
@@ -172,8 +200,8 @@ def _candidates(docs: DataFrame, width: int, pairs: int) -> DataFrame:
 def _compare(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Passages that the documents of ``pairs`` (id, earlier, keys) share with the earlier one.
 
-    Other rows, with a ``key``, hold the shingles of the intervals in ``keys`` that the earlier document
-    doesn't have in full, and which of their windows it doesn't explain.
+    Other rows, with a ``key``, tell where the intervals in ``keys`` begin that the earlier document doesn't
+    have in full, and which of their windows it doesn't explain.
     """
     sizes = pairs.groupBy("earlier").agg(F.ceil(F.count("*") / TILE_DOCUMENTS).alias("parts"))
     part = F.pmod(F.xxhash64("id"), "parts")
@@ -181,11 +209,11 @@ def _compare(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     first = sizes.select(F.col("earlier").alias("id"), "earlier", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
                          F.array().cast("array<bigint>").alias("keys"))
     tiles = later.union(first).join(docs, "id").select("earlier", "part", "id", "text", "keys")
-    names = ["id", "first_word", "end_word", "earlier_id", "key", "shingles", "open"]
-    kinds = [*[pa.int64()] * 5, pa.list_(pa.int64()), pa.list_(pa.bool_())]
+    names = ["id", "first_word", "end_word", "earlier_id", "key", "first", "open"]
+    kinds = [*[pa.int64()] * 6, pa.list_(pa.bool_())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, known = None, np.zeros(0, np.uint64)
+        tile, known, places = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             earlier, part, ids = (batch.column(k).to_numpy() for k in range(3))
             asked = batch.column(4)
@@ -201,33 +229,68 @@ def _compare(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
                 for k in range(len(offsets) - 1):
                     row, own = start + k, shingles[begin[k]:begin[k + 1]]
                     if (earlier[row], part[row]) != tile:
-                        tile, known = (earlier[row], part[row]), np.zeros(0, np.uint64)
-                    if ids[row] == earlier[row]:  # sorted first in its tile
-                        known = np.union1d(known, own)
+                        tile, known, places = (earlier[row], part[row]), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+                    if ids[row] == earlier[row]:  # sorted first in its tile; texts that repeat an id lie far apart
+                        all_, at_ = np.concatenate([known, own]), np.concatenate([places, np.arange(len(own)) + max(0, places.max(initial=0)) + 2 * width])
+                        known, one, count = np.unique(all_, return_index=True, return_counts=True)
+                        places = np.where(count > 1, -2, at_[one])
                         continue
                     if not len(known) or len(own) < width:
                         continue
-                    held = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
-                    found += [(ids[row], a, b + SHINGLE - 1, earlier[row], None, None, None) for a, b in shared_spans(held, width, percent)]
+                    near = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                    held = known[near] == own
+                    parts = stretches(np.where(held, places[near], -1), width, percent)
+                    found += [(ids[row], low + a, low + b + SHINGLE - 1, earlier[row], None, None, None)
+                              for low, one in parts for a, b in shared_spans(one, width, percent)]
                     if not (keys := wanted[k].values) or held.all():
                         continue
                     key, left, right = (x[bound[k]:bound[k + 1]] for x in intervals)
-                    dense = dense_windows(held, width, percent)
+                    dense = np.zeros(len(own) - width + 1, bool)
+                    for low, one in parts:
+                        if len(one) >= width:
+                            dense[low:low + len(one) - width + 1] |= dense_windows(one, width, percent)
                     for i in np.flatnonzero(np.isin(key, keys.to_numpy())):
                         a, b = left[i], right[i]
-                        if not held[a:b + width - 1].all():
-                            found.append((ids[row], None, None, None, key[i], own[a:b + width - 1].view(np.int64), ~dense[a:b]))
+                        if not held[a:b + width - 1].all() or not dense[a:b].all():
+                            found.append((ids[row], None, None, None, key[i], a, ~dense[a:b]))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], names=names)
 
     return tiles.repartition("earlier", "part").sortWithinPartitions("earlier", "part", "id").mapInArrow(
-        run, "id bigint, first_word bigint, end_word bigint, earlier_id bigint, key bigint, shingles array<bigint>, open array<boolean>")
+        run, "id bigint, first_word bigint, end_word bigint, earlier_id bigint, key bigint, first bigint, open array<boolean>")
+
+
+def _interval_shingles(rest: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(key, id, shingles, open): the intervals of ``rest`` with their shingles, read from the texts again.
+
+    Texts that repeat an id give an interval each.
+    """
+    asked = rest.groupBy("id").agg(F.collect_list(F.struct("key", "first", "open")).alias("asked"))
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_())]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, wanted = batch.column(0).to_pylist(), batch.column(2)
+            for start, data, offsets in word_hashes.text_slices(batch.column(1)):
+                value, _, _, at = word_hashes.words(data, offsets)
+                shingles, begin = word_hashes.shingles(value, at, SHINGLE)
+                found = []
+                for k in range(len(offsets) - 1):
+                    own = shingles[begin[k]:begin[k + 1]].view(np.int64)
+                    for one in wanted[start + k].as_py():
+                        end = one["first"] + len(one["open"]) + width - 1
+                        if end <= len(own):
+                            found.append((one["key"], ids[start + k], own[one["first"]:end], one["open"]))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], names=["key", "id", "shingles", "open"])
+
+    return docs.join(asked, "id").select("id", "text", "asked").mapInArrow(run, "key bigint, id bigint, shingles array<bigint>, open array<boolean>")
 
 
-def _match(rest: DataFrame, width: int, percent: int) -> DataFrame:
+def _match(rest: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(id, earlier): further documents to compare, from the intervals that the first one didn't explain."""
     some = rest.groupBy("key").agg(F.min("id").alias("least"), F.max(F.when(F.exists("open", lambda o: o), F.col("id"))).alias("last"))
-    rows = rest.join(some.filter("least < last").select("key"), "key", "left_semi").select("key", "id", "shingles", "open")
+    rows = _interval_shingles(rest.join(some.filter("least < last").select("key"), "key", "left_semi"), docs, width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, group = None, ([], [], [])
@@ -253,8 +316,8 @@ def find_passages(docs: DataFrame, words: int = 50, percent: int = 80, id_col: s
                   text_col: str = "text") -> DataFrame:
     """(id, first_word, end_word, earlier_id): passages of about ``words`` words or more that an earlier document has.
 
-    At least ``percent`` hundredths of a passage's five-word shingles occur in the document
-    ``earlier_id``, which has a smaller id. Positions count words from 0, ends excluded; words are runs
+    At least ``percent`` hundredths of a passage's five-word shingles occur in one stretch of the document
+    ``earlier_id``, which has a smaller id; pieces from distant places of it make no passage. Positions count words from 0, ends excluded; words are runs
     of other characters than ASCII white space, and A-Z equal a-z. A document without such a passage
     has no row. Null texts, those with fewer than ``words`` words, and rows without an id have none
     either. Rows that repeat an id are not compared with each other. No documents give no rows.
@@ -263,7 +326,7 @@ def find_passages(docs: DataFrame, words: int = 50, percent: int = 80, id_col: s
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     pairs = _candidates(docs, width, hash_pairs(percent)).checkpoint()
     found = _compare(pairs, docs, width, percent).checkpoint()
-    more = _match(found.filter("key is not null"), width, percent).join(pairs, ["id", "earlier"], "left_anti")
+    more = _match(found.filter("key is not null"), docs, width, percent).join(pairs, ["id", "earlier"], "left_anti")
     more = more.withColumn("keys", F.array().cast("array<bigint>")).checkpoint()
     rows = found.filter("key is null").union(_compare(more, docs, width, percent))
     return rows.select(F.col("id").alias(id_col), "first_word", "end_word", "earlier_id")

@@ -86,6 +86,17 @@ def test_passages_that_repeat_are_found(spark):
     assert found[3, 2] == (0, 60)
 
 
+def test_scattered_pieces_are_no_passage(spark):
+    long = prose(3, 4000).split()
+    pieces = [" ".join(long[k * 390:k * 390 + 40]) for k in (7, 2, 9, 0, 5, 3, 8, 1, 6, 4)]
+    moved = " ".join(long[2000:2060] + long[100:170])  # two passages, each of its own place
+    twice = prose(21, 60)
+    torn = [*long[1000:1025], *long[3000:3005], *long[1030:1060]]  # a few words from elsewhere within a passage
+    rows = [(1, " ".join(long)), (2, " ".join(pieces)), (3, moved), (6, " ".join(torn)), (4, f"{twice} {prose(22, 200)} {twice}"), (5, f"{prose(23, 30)} {twice}")]
+    found = sorted(tuple(r) for r in repeated_passages.find_passages(documents(spark, rows)).collect())
+    assert found == [(3, 0, 60, 1), (3, 60, 130, 1), (5, 30, 90, 4), (6, 0, 60, 1)]
+
+
 def test_passages_are_found_behind_earlier_excerpts(spark):
     rows, want = [], set()
     for k in range(0, 4000, 100):
