@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.parse import parse_double, parse_flag, parse_integral, parse_label
 from basketlens.schema import FIELDS, RAW_LINE_SCHEMA
-from basketlens.sources.raw import parse_columns
+from basketlens.sources.raw import parse_columns, typed_lines
 
 CASES = [
     # text, as double, as int, flag, label
@@ -46,3 +46,18 @@ def test_staged_parser_agrees(spark):
         assert r["total_spend"] == c[1] and r["age"] == c[2] and r["discount_applied"] == c[3]
         assert r["city"] == c[4]
     assert typed[CASES.index(("3000000000", 3e9, None, False, "3000000000"))]["customer_id"] == 3000000000
+
+
+def test_generated_code_is_short_enough_to_be_compiled(spark):
+    lines = spark.range(3).select("id", *[F.col("id").cast("string").alias(c) for c in FIELDS])
+    stages = parse_columns(lines, None, ["id"])._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.length())]
+    assert max(sizes, default=0) < 8000  # the JVM interprets longer methods
+
+
+def test_fields_missing_from_a_header_are_null(spark):
+    lines = spark.createDataFrame([(1, 2, *(["7"] * len(FIELDS))), (3, 2, *(["7"] * len(FIELDS)))], RAW_LINE_SCHEMA)
+    files = spark.createDataFrame([(1, ["Age"]), (3, None)], "file_id bigint, header array<string>")
+    named, unknown = typed_lines(lines, files).orderBy("file_id").collect()
+    assert named["age"] == 7 and named["city"] is None and named["discount_applied"] is False
+    assert unknown["age"] == 7 and unknown["city"] == "7"
