@@ -19,7 +19,7 @@ from basketlens.operators import (
     timeseries,
 )
 from basketlens.operators.snapshots import DEFAULT_RUN_TIME
-from basketlens.sources.tables import purchases, segment_snapshot
+from basketlens.sources.tables import in_small_tasks, purchases, segment_snapshot
 
 
 def _customers(spark, root):
@@ -28,7 +28,7 @@ def _customers(spark, root):
 
 def deduplicate_purchases(spark: SparkSession, root: str) -> DataFrame:
     """One copy of each distinct purchase row."""
-    return cleaning.deduplicate(purchases(spark, root))
+    return cleaning.deduplicate(in_small_tasks(purchases(spark, root)))
 
 
 def duplicate_row_groups(spark: SparkSession, root: str) -> DataFrame:
