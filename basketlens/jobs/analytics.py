@@ -33,7 +33,7 @@ def deduplicate_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_row_groups(spark: SparkSession, root: str) -> DataFrame:
     """Purchase rows occurring more than once, with their number of copies."""
-    return cleaning.duplicate_groups(purchases(spark, root))
+    return cleaning.duplicate_groups(in_small_tasks(purchases(spark, root)))
 
 
 def membership_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -20,3 +20,8 @@ def purchases(spark, tmp_path, monkeypatch):
 def test_distinct_purchases_are_found_in_small_tasks(spark, purchases):
     found = analytics.deduplicate_purchases(spark, purchases)
     assert found.rdd.getNumPartitions() == 100 and found.count() == 100
+
+
+def test_repeated_purchases_are_counted_in_small_tasks(spark, purchases):
+    found = analytics.duplicate_row_groups(spark, purchases)
+    assert found.rdd.getNumPartitions() == 100 and [r["copies"] for r in found.collect()] == [2] * 100
