@@ -245,7 +245,7 @@ def approx_median_order_value_per_day(spark: SparkSession, root: str) -> DataFra
 def stratified_sample_by_tier(spark: SparkSession, root: str, fraction: float = 0.01,
                               seed: int = 42) -> DataFrame:
     """Repeatable sample with the same rate in every tier."""
-    return sampling.bernoulli_sample(purchases(spark, root), fraction, seed)
+    return sampling.bernoulli_sample(in_small_tasks(purchases(spark, root)), fraction, seed)
 
 
 def kmeans_customer_segments(spark: SparkSession, root: str, k: int = 3, seed: int = 42) -> DataFrame:

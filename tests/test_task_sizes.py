@@ -25,3 +25,8 @@ def test_distinct_purchases_are_found_in_small_tasks(spark, purchases):
 def test_repeated_purchases_are_counted_in_small_tasks(spark, purchases):
     found = analytics.duplicate_row_groups(spark, purchases)
     assert found.rdd.getNumPartitions() == 100 and [r["copies"] for r in found.collect()] == [2] * 100
+
+
+def test_samples_are_drawn_in_small_tasks(spark, purchases):
+    found = analytics.stratified_sample_by_tier(spark, purchases, fraction=1.0)
+    assert found.rdd.getNumPartitions() == 100 and found.count() == 200
