@@ -3,6 +3,7 @@
 import pytest
 
 from basketlens.jobs import analytics
+from basketlens.plans import build
 from basketlens.schema import PURCHASE_SCHEMA
 from basketlens.sources import tables
 
@@ -30,3 +31,9 @@ def test_repeated_purchases_are_counted_in_small_tasks(spark, purchases):
 def test_samples_are_drawn_in_small_tasks(spark, purchases):
     found = analytics.stratified_sample_by_tier(spark, purchases, fraction=1.0)
     assert found.rdd.getNumPartitions() == 100 and found.count() == 200
+
+
+def test_marts_are_summed_in_small_tasks(spark, purchases):
+    grouped = build.grouped_marts(tables.purchases(spark, purchases))
+    assert "], 100\n" in grouped._jdf.queryExecution().optimizedPlan().toString()
+    assert grouped.where("gid = 24").agg({"n": "sum"}).first()[0] == 200
