@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.schema import ALLOWED_VALUES
+from basketlens.sources.tables import in_small_tasks
 
 SATISFACTION_LABELS = ALLOWED_VALUES["satisfaction_level"]
 _Z = ["spend_z", "rating_z", "items_z"]
@@ -143,7 +144,7 @@ def satisfaction_classifier(purchases: DataFrame, reg: float = 0.0, max_iter: in
     stages = _features(_CLASSIFIER_NUMERIC)
     lr = LogisticRegression(family="multinomial", labelCol="label_idx", featuresCol="features",
                             regParam=reg, maxIter=max_iter, tol=1e-6)
-    train = data.where(~held_out(F.col("customer_id"))).persist()
+    train = in_small_tasks(data.where(~held_out(F.col("customer_id")))).persist()
     try:
         model = Pipeline(stages=stages + [lr]).fit(_filled(train, train, _CLASSIFIER_NUMERIC))
         tested = _filled(train, data.where(held_out(F.col("customer_id"))), _CLASSIFIER_NUMERIC)
