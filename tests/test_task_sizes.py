@@ -5,7 +5,7 @@ import pytest
 from basketlens.jobs import analytics
 from basketlens.plans import build
 from basketlens.schema import PURCHASE_SCHEMA
-from basketlens.sources import tables
+from basketlens.sources import csv_text, tables
 
 
 @pytest.fixture
@@ -37,3 +37,10 @@ def test_marts_are_summed_in_small_tasks(spark, purchases):
     grouped = build.grouped_marts(tables.purchases(spark, purchases))
     assert "], 100\n" in grouped._jdf.queryExecution().optimizedPlan().toString()
     assert grouped.where("gid = 24").agg({"n": "sum"}).first()[0] == 200
+
+
+def test_csv_files_are_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_text, "ROWS_PER_FILE", 2)
+    csv_text.write_csv(spark.range(5).coalesce(1), str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    assert csv_text.read_csv(spark, str(tmp_path / "csv"), "id bigint").count() == 5
