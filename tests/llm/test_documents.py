@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from texts import DOCS, documents, odd_texts, prose, words
 
-from basketlens.llm import (byte_bpe, quality_classifier, queries, repeated_passages, rule_ledger, secret_examples, secret_scan,
+from basketlens.llm import (byte_bpe, packed_texts, quality_classifier, queries, repeated_passages, rule_ledger, secret_examples, secret_scan,
                             shingle_join, source_mixing)
 
 
@@ -86,6 +87,24 @@ def test_passages_that_repeat_are_found(spark):
     assert found[3, 2] == (0, 60)
 
 
+def test_the_search_for_passages_leaves_no_shuffle_files(spark):
+    passage = prose(21, 80)
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = shuffles()
+    repeated_passages.find_passages(documents(spark, [(k, f"{prose(30 + k, 50)} {passage}") for k in range(4)]))
+    end = time.time() + 20
+    while shuffles() - before and time.time() < end:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert not shuffles() - before
+
+
+def test_packed_texts_come_back_whole(spark):
+    rows = odd_texts()
+    texts = packed_texts.packed(documents(spark, rows).withColumnRenamed("doc_id", "id")).toArrow()["text"].combine_chunks()
+    assert packed_texts.unpacked(texts).to_pylist() == [text for _, text in rows]
+
+
 def test_scattered_pieces_are_no_passage(spark):
     long = prose(3, 4000).split()
     pieces = [" ".join(long[k * 390:k * 390 + 40]) for k in (7, 2, 9, 0, 5, 3, 8, 1, 6, 4)]
