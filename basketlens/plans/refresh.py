@@ -1,7 +1,7 @@
 """Marts kept current from stored sums, without reading the purchases again.
 
-Every change adds a layer under ``<dest>/layers``. A batch of new rows is summed once, by account, date,
-category, tier and city (``details``), and from that by the keys of the marts (``sums``). Both are cut into
+Every change adds a layer under ``<dest>/layers``. The measures of a batch's rows are kept (``details``), and
+summed by the keys of the marts (``sums``): by date, by category and by account. Both are cut into
 buckets of accounts. The marts are the totals over the sums of all layers.
 
 Erasing accounts reads the details of their buckets only. These are written anew without the accounts, as
@@ -54,11 +54,11 @@ def _current(spark: SparkSession, dest: str, name: str, changes: list, buckets:
 
 
 def _write_layer(details: DataFrame, dest: str, layer: int) -> None:
-    """Write the details (with their ``bucket``) of a layer, and their sums."""
+    """Write the details of a layer, whose tasks hold few buckets each, and their sums."""
     path = f"{dest}/layers/details/layer={layer}"
-    details.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-    schema = details.schema
-    sums = build.grouped(details.sparkSession.read.schema(schema).parquet(path), ["bucket"])
+    details.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    written = details.sparkSession.read.schema(details.schema).parquet(path)
+    sums = build.grouped(written, ["bucket"], build.FEW_GROUPS).unionByName(build.account_sums(written, ["bucket"]))
     sums.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{dest}/layers/sums/layer={layer}")
 
 
@@ -67,10 +67,11 @@ def _record(spark: SparkSession, dest: str, layer: int, change_id: str, replaced
 
 
 def _write_marts(spark: SparkSession, dest: str, limit: int) -> dict[str, str]:
-    run_id = new_run_id()
-    sums = build.summed(_current(spark, dest, "sums", _changes(spark, dest)).groupBy("gid", *build.KEYS))
-    sums.write.parquet(run_path(dest, run_id, "_grouped"))
-    marts = build.marts_from_grouped(spark.read.parquet(run_path(dest, run_id, "_grouped")), limit)
+    run_id, sums = new_run_id(), _current(spark, dest, "sums", _changes(spark, dest)).drop("bucket")
+    by_account = F.col("gid") == build.BY_CUSTOMER
+    # The customer mart adds up an account's sums itself.
+    totals = build.summed(sums.where(~by_account).groupBy("gid", *build.KEYS)).unionByName(sums.where(by_account))
+    marts = build.marts_from_grouped(totals, limit)
     paths = {name: run_path(dest, run_id, name) for name in MART_NAMES}
     for name, path in paths.items():
         marts[name].write.parquet(path)
@@ -85,8 +86,8 @@ def add_purchases(spark: SparkSession, dest: str, purchases: DataFrame, change_i
     """
     changes = _changes(spark, dest)
     if change_id not in {c["change_id"] for c in changes}:
-        layer = len(changes)
-        details = build.summed(build.measured(purchases, as_of).withColumn("bucket", _bucket(F.col("customer_id"))).groupBy("bucket", *build.KEYS))
+        layer, bucket = len(changes), _bucket(F.col("customer_id"))
+        details = build.measured(purchases.select(*build.USED).repartition(bucket), as_of).withColumn("bucket", bucket)
         _write_layer(details, dest, layer)
         _record(spark, dest, layer, change_id, [])
     return _write_marts(spark, dest, limit)
@@ -103,6 +104,6 @@ def erase_accounts(spark: SparkSession, dest: str, customer_ids: list[int], chan
         buckets = sorted(r[0] for r in ids.select(_bucket(F.col("customer_id"))).distinct().collect())
         rest = _current(spark, dest, "details", changes, buckets).join(ids, "customer_id", "left_anti")
         layer = len(changes)
-        _write_layer(build.summed(rest.groupBy("bucket", *build.KEYS)), dest, layer)
+        _write_layer(rest, dest, layer)
         _record(spark, dest, layer, change_id, buckets)
     return _write_marts(spark, dest, limit)

@@ -61,6 +61,13 @@ def test_an_erasure_reads_its_buckets_only(spark, dest):
     assert "PartitionFilters: [" in rows._jdf.queryExecution().toString() and "bucket" in rows._jdf.queryExecution().toString().split("PartitionFilters: [")[1]
 
 
+def test_an_account_has_one_row_of_sums_in_a_layer(spark, dest):
+    rows = made_up_rows(spark, 7)
+    refresh.add_purchases(spark, dest, rows, "a")
+    sums = refresh._current(spark, dest, "sums", refresh._changes(spark, dest)).where(F.col("customer_id").isNotNull())
+    assert sums.count() == rows.select("customer_id").distinct().count()
+
+
 def test_withdrawn_files_stay_out_of_later_runs(spark, sf001, dest):
     from basketlens.sources.tables import landed_files, raw_lines
 
