@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.schema import FIELD_TO_HEADER, FIELDS
-from basketlens.session import new_run_id, work_path
+from basketlens.session import listing_many_folders, new_run_id, work_path
 
 # Extract date written in export file names, e.g. purchase_export_20260115_0000000.csv.
 EXTRACT_DATE_PATTERN = r"(\d{8})"
@@ -47,7 +47,9 @@ def _open_splits(lines: DataFrame) -> set[tuple[str, int]]:
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
     """(file_path, split, place, text): every record that isn't a blank line, and its place among those that begin in its split."""
-    lines = spark.read.text(path, lineSep="\n").select(
+    with listing_many_folders(spark):
+        found = spark.read.text(path, lineSep="\n")
+    lines = found.select(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("split"), "value")
     opened = spark.sparkContext.broadcast(_open_splits(lines))
     names = ["file_path", "split", "place", "open", "text"]
@@ -111,7 +113,9 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     commas = F.length("text") - F.length(F.replace("text", F.lit(","), F.lit("")))
     width = (heads.agg(F.max(commas)).first()[0] or 0) + 1
     heads = heads.select("file_path", _names(_cells(F.col("text"), width)).alias("header"))
-    listed = spark.read.format("binaryFile").load(path).select(
+    with listing_many_folders(spark):
+        listed = spark.read.format("binaryFile").load(path)
+    listed = listed.select(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("byte_size"),
         F.col("_metadata.file_modification_time").alias("received_at"))
     files = (listed.join(heads, "file_path", "left")

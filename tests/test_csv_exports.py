@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from basketlens.operators import ingest
+from basketlens.session import listing_many_folders
 from basketlens.sources.csv_exports import read_exports
 from basketlens.sources.raw import typed_lines
 
@@ -142,3 +143,19 @@ def test_dirty_lines_round_trip_through_csv_files(spark, sf001):
     names = {r["file_id"]: os.path.basename(r["file_name"]) for r in got_files.collect()}
     got = {(names[r["file_id"]], r["line_no"]): tuple(r[c] or None for c in FIELDS) for r in got_lines.collect()}
     assert got == expected
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    slots = spark.sparkContext.defaultParallelism
+    for i in range(4 * slots + 40):
+        (tmp_path / f"day={i}").mkdir()
+        (tmp_path / f"day={i}" / "export_20260101.csv").write_text("Customer ID,City\n1,Miami\n")
+    spark.sparkContext.setJobGroup("many folders", "listing")
+    try:
+        with listing_many_folders(spark):
+            spark.read.text(str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("many folders") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(s.numTasks <= 4 * slots for s in stages)
