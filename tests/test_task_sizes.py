@@ -39,6 +39,19 @@ def test_marts_are_summed_in_small_tasks(spark, purchases):
     assert grouped.where("gid = 24").agg({"n": "sum"}).first()[0] == 200
 
 
+def test_accounts_are_joined_in_small_tasks(spark, purchases):
+    grouped = build.grouped_marts(tables.purchases(spark, purchases)).coalesce(1)
+    found = build.marts_from_grouped(grouped, ordered=False)["customer_segmentation"]
+    assert found.rdd.getNumPartitions() == 50 and found.count() == 100
+
+
+def test_shuffles_have_small_tasks_for_a_while(spark, purchases):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with tables.shuffling_in_small_tasks(tables.purchases(spark, purchases)):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_csv_files_are_small(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_text, "ROWS_PER_FILE", 2)
     csv_text.write_csv(spark.range(5).coalesce(1), str(tmp_path / "csv"))
