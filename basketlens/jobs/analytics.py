@@ -19,7 +19,7 @@ from basketlens.operators import (
     timeseries,
 )
 from basketlens.operators.snapshots import DEFAULT_RUN_TIME
-from basketlens.sources.tables import in_small_tasks, purchases, segment_snapshot
+from basketlens.sources.tables import in_small_tasks, purchases, segment_snapshot, shuffling_in_small_tasks
 
 
 def _customers(spark, root):
@@ -182,7 +182,10 @@ def _marts_one_scan(spark, root):
     from basketlens.operators.joins import materialise
     from basketlens.plans.build import grouped_marts, marts_from_grouped
 
-    return marts_from_grouped(materialise(grouped_marts(purchases(spark, root))), wide=True)
+    rows = purchases(spark, root)
+    with shuffling_in_small_tasks(rows):
+        grouped = materialise(grouped_marts(rows))
+    return marts_from_grouped(grouped, wide=True, ordered=False)
 
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
